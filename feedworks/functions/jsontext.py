@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedworks.shipping import ship_by_value
+
 JSON_WHITE_SPACE = " \t\n\r"
 
 
@@ -30,7 +32,8 @@ def _reject_constant(name: str):
     raise ValueError(f"{name} is not JSON")
 
 
-_DECODER = json.JSONDecoder(object_pairs_hook=_Object, parse_float=_Number,
+def _decoder() -> json.JSONDecoder:
+    return json.JSONDecoder(object_pairs_hook=_Object, parse_float=_Number,
                             parse_int=_Number, parse_constant=_reject_constant)
 
 
@@ -45,7 +48,7 @@ def parse_document(text: str | None):
     if not text:
         return False, None
     try:
-        value, end = _DECODER.raw_decode(text)
+        value, end = _decoder().raw_decode(text)
     except (ValueError, RecursionError):
         return False, None
     return end == len(text), (value if end == len(text) else None)
@@ -165,3 +168,6 @@ def envelope_udf(keys: list[str]):
     def unwrap(bodies: pd.Series) -> pd.Series:
         return pd.Series([envelope_records(b, keys) for b in bodies])
     return unwrap
+
+
+ship_by_value(__name__)

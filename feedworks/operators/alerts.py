@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedworks.shipping import ship_by_value
 from feedworks.specs import ALARM_PHRASES, METRIC_CHECKS, SEVERITY_CHANNELS, THRESHOLDS
 
 
@@ -153,3 +154,6 @@ def route_alerts(alerts: DataFrame, routes=SEVERITY_CHANNELS) -> DataFrame:
     """One outbox row per alert and channel of its severity; other severities give none."""
     spark = alerts.sparkSession
     return alerts.join(F.broadcast(channel_table(spark, routes)), "severity")
+
+
+ship_by_value(__name__)
