@@ -78,8 +78,11 @@ def alert_cooldown(candidates: DataFrame, seconds: int = 900,
     group handed to the fold is bounded by the distinct times of that key, not by volume.
     """
     extra = [c for c in candidates.columns if c not in ("alert_key", "ts")]
-    distinct = candidates.groupBy("alert_key", "ts").agg(
-        *[F.first(c).alias(c) for c in extra])
+    if extra:
+        distinct = candidates.groupBy("alert_key", "ts").agg(
+            *[F.first(c).alias(c) for c in extra])
+    else:
+        distinct = candidates.select("alert_key", "ts").distinct()
     keyed = distinct.select("alert_key", F.unix_micros("ts").alias("t"), F.lit(False).alias("s"))
     if state is not None:
         keyed = keyed.unionByName(state.select(

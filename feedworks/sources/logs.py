@@ -34,8 +34,8 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
                              _opt(line, _TIME_PART, 3))
     has_time = line.rlike(_TIME_PART)
     client = F.regexp_extract(line, r"^([^ ]+) ", 1)
-    bytes_txt = F.regexp_extract(line, ACCESS_PATTERN, 8)
-    rt = F.regexp_extract(line, ACCESS_PATTERN, 9)
+    bytes_txt = F.regexp_extract(line, ACCESS_PATTERN, 9)
+    rt = F.regexp_extract(line, ACCESS_PATTERN, 10)
     return lines.select(
         "log_file", "line_no",
         F.nullif(client, F.lit("")).alias("client_ip"),
@@ -45,10 +45,10 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
          .alias("log_date"),
         _opt(line, _REQUEST_PART, 1).alias("method"),
         _opt(line, _REQUEST_PART, 2).alias("path"),
-        F.when(full, F.regexp_extract(line, ACCESS_PATTERN, 7).cast("int")).alias("status"),
-        F.when(full, F.when(bytes_txt == "-", F.lit(0)).otherwise(bytes_txt.cast("bigint")))
+        F.when(full, F.regexp_extract(line, ACCESS_PATTERN, 8).try_cast("int")).alias("status"),
+        F.when(full, F.when(bytes_txt == "-", F.lit(0)).otherwise(bytes_txt.try_cast("bigint")))
          .cast("bigint").alias("bytes"),
-        F.when(full & (rt != ""), rt.cast("double")).alias("response_time_ms"),
+        F.when(full & (rt != ""), rt.try_cast("double")).alias("response_time_ms"),
     )
 
 
