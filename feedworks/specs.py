@@ -160,3 +160,30 @@ SEVERITY_CHANNELS: dict[str, list[str]] = {
     "CRITICAL": ["chat", "email", "pager"],
 }
 COOLDOWN_SECONDS = 900
+
+PRODUCT_COLUMNS = [
+    "product_code", "name", "category", "subcategory", "unit_price", "cost", "weight_lbs",
+    "dimensions", "supplier", "sku", "active", "min_order_qty", "lead_time_days", "last_updated",
+]
+# The inventory feed publishes no schema; these are the keys its records carry.
+INVENTORY_COLUMNS = ["sku", "warehouse", "on_hand", "reserved", "as_of"]
+
+TABLE_COLUMNS["raw_ingest.product_catalog"] = PRODUCT_COLUMNS
+TABLE_COLUMNS["raw_ingest.vendor_a_inventory"] = INVENTORY_COLUMNS
+
+# Storage format of each table's feed files.
+FEED_FORMATS: dict[str, str] = {
+    "raw_ingest.vendor_a_orders": "csv",
+    "raw_ingest.customer_data": "csv",
+    "raw_ingest.vendor_c_shipments": "csv",
+    "raw_ingest.vendor_b_transactions": "json",
+    "raw_ingest.product_catalog": "json",
+    "raw_ingest.vendor_a_inventory": "json",
+}
+
+# Declared width of each delimited table.
+TABLE_WIDTHS: dict[str, int] = {
+    "raw_ingest.vendor_a_orders": 15,
+    "raw_ingest.customer_data": 16,
+    "raw_ingest.vendor_c_shipments": 12,
+}
