@@ -25,6 +25,21 @@ def add_lineage(df: DataFrame, load_date: str | dt.date, path_col: str = "file_p
              .withColumn("_source_file", base_name(path_col))
 
 
+def clean_fields(wide: DataFrame, columns: list[str], date_cols: list[str] = (),
+                 phone_cols: list[str] = ()) -> DataFrame:
+    """Field-level standard cleaning: trimming, US dates, phones, then null tokens."""
+    out = wide
+    for c in columns:
+        out = out.withColumn(c, trim_ws(c))
+    for c in date_cols:
+        out = out.withColumn(c, normalize_us_date(c))
+    for c in phone_cols:
+        out = out.withColumn(c, normalize_phone(c))
+    for c in columns:
+        out = out.withColumn(c, nullify_tokens(c))
+    return out
+
+
 def clean_feed(lines: DataFrame, columns: list[str], load_date: str | dt.date,
                date_cols: list[str] = (), phone_cols: list[str] = (), sep: str = ",") -> DataFrame:
     """Standard cleaning of a headed delimited feed held as lines.
@@ -35,13 +50,7 @@ def clean_feed(lines: DataFrame, columns: list[str], load_date: str | dt.date,
     cleaned = lines.withColumn("line", strip_bom_crlf("line", "line_no"))
     recs = records(cleaned, sep, keep=~is_blank_row("line", sep), prepared=True)
     wide = bind_columns(recs, columns)
-    out = wide.select("file_path", "line_no", *[trim_ws(c).alias(c) for c in columns])
-    for c in date_cols:
-        out = out.withColumn(c, normalize_us_date(c))
-    for c in phone_cols:
-        out = out.withColumn(c, normalize_phone(c))
-    out = out.select("file_path", "line_no", *[nullify_tokens(c).alias(c) for c in columns])
-    return add_lineage(out, load_date)
+    return add_lineage(clean_fields(wide, columns, date_cols, phone_cols), load_date)
 
 
 def repair_lines(lines: DataFrame, width: int | None) -> DataFrame:
@@ -62,6 +71,20 @@ def drop_repeated_headers(lines: DataFrame) -> DataFrame:
                  .drop("_hdr"))
 
 
+def repair_fields(wide: DataFrame, amount_cols: list[str] = (), date_cols: list[str] = (),
+                  transliterate: list[str] = ()) -> DataFrame:
+    """Field-level vendor repairs: currency symbols, accounting negatives and thousands
+    separators on amounts; several date formats; optional ASCII folding."""
+    out = wide
+    for c in amount_cols:
+        out = out.withColumn(c, strip_thousands(accounting_negative(strip_currency(c))))
+    for c in date_cols:
+        out = out.withColumn(c, parse_date_multi(c))
+    for c in transliterate:
+        out = out.withColumn(c, transliterate_ascii(c))
+    return out
+
+
 def repair_feed(lines: DataFrame, columns: list[str], width: int | None,
                 amount_cols: list[str] = (), date_cols: list[str] = (),
                 transliterate: list[str] = (), sep: str = ",") -> DataFrame:
@@ -74,11 +97,4 @@ def repair_feed(lines: DataFrame, columns: list[str], width: int | None,
     """
     fixed = repair_lines(lines, width)
     recs = records(fixed, sep, keep=~is_blank_row("line", sep), prepared=True)
-    out = bind_columns(recs, columns)
-    for c in amount_cols:
-        out = out.withColumn(c, strip_thousands(accounting_negative(strip_currency(c))))
-    for c in date_cols:
-        out = out.withColumn(c, parse_date_multi(c))
-    for c in transliterate:
-        out = out.withColumn(c, transliterate_ascii(c))
-    return out
+    return repair_fields(bind_columns(recs, columns), amount_cols, date_cols, transliterate)

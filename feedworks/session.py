@@ -18,6 +18,7 @@ def build_session(app: str = "feedworks", master: str | None = None) -> SparkSes
              .config("spark.sql.adaptive.enabled", "true")
              .config("spark.sql.adaptive.skewJoin.enabled", "true")
              .config("spark.ui.enabled", "false")
+             .config("spark.ui.showConsoleProgress", "false")
              .getOrCreate())
 
 

@@ -187,3 +187,10 @@ TABLE_WIDTHS: dict[str, int] = {
     "raw_ingest.customer_data": 16,
     "raw_ingest.vendor_c_shipments": 12,
 }
+
+# Archived delimited inputs a backfill can replay: file-name prefix -> warehouse table.
+BACKFILL_SOURCES: dict[str, str] = {
+    "vendor-a_orders_": "raw_ingest.vendor_a_orders",
+    "customer_update_": "raw_ingest.customer_data",
+    "vendor-c_shipments_": "raw_ingest.vendor_c_shipments",
+}
