@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedworks.functions.text import _col
+from feedworks.functions.text import _col, strip_white_space
 from feedworks.specs import CURRENCY_SYMBOLS
 
 ACCOUNTING_PATTERN = r"^\(([" + CURRENCY_SYMBOLS + r"]?\d+(?:,\d{3})*(?:\.\d+)?)\)\z"
@@ -29,8 +29,9 @@ def strip_thousands(c: Column | str) -> Column:
 
 
 def numeric_text(c: Column | str) -> Column:
-    """The trimmed text when it is a plain number (sign, digits, optional fraction), else NULL."""
-    t = F.trim(_col(c))
+    """The text without surrounding white space when it is a plain number (sign, digits,
+    optional fraction), else NULL."""
+    t = strip_white_space(_col(c))
     return F.when(t.rlike(NUMERIC_PATTERN), t)
 
 

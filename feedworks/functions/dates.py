@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedworks.functions.text import _col
+from feedworks.functions.text import _col, strip_white_space
 
 US_DATE_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4}\z"
 ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}\z"
@@ -58,8 +58,9 @@ def parse_date_multi(c: Column | str, formats: list[str] = MULTI_FORMATS) -> Col
 
 
 def iso_date(c: Column | str) -> Column:
-    """The date of a trimmed YYYY-MM-DD text that is a real date, else NULL."""
-    t = F.trim(_col(c))
+    """The date of a YYYY-MM-DD text (surrounding white space ignored) that is a real date,
+    else NULL."""
+    t = strip_white_space(_col(c))
     return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
 
 

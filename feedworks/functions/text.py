@@ -101,12 +101,14 @@ _MULTI_LETTER_FOLDS = {"ß": "ss", "ẞ": "SS", "æ": "ae", "Æ": "AE", "œ": "o
 
 
 def _latin_fold_table() -> tuple[str, str]:
-    """Single-character folds for Latin-1 Supplement and Latin Extended-A and -B.
+    """Single-character folds for the Latin-1 Supplement, Latin Extended-A and -B and Latin
+    Extended Additional blocks.
 
-    A letter folds to the ASCII letter its canonical decomposition starts with (é -> e).
+    A letter folds to the ASCII letter its canonical decomposition starts with (é -> e,
+    ễ -> e).
     """
     src, dst = [], []
-    for cp in range(0x00C0, 0x0250):
+    for cp in [*range(0x00C0, 0x0250), *range(0x1E00, 0x1F00)]:
         ch = chr(cp)
         if ch in _STROKE_LETTERS:
             src.append(ch)

@@ -98,13 +98,13 @@ def test_exact_amount_tests(spark):
 
 
 def test_csv_split_quote_aware(spark):
-    lines = ['a,"b,c",,"x""y"', "", "a,b,,,,", '"abc,def', '"",x', "one"]
+    lines = ['a,"b,c",,"x""y"', "", "a,b,,,,", '"abc,def', '"",x', "one", ",,x", ","]
     df = spark.createDataFrame([(v,) for v in lines], "v string")
     got = [r[0] for r in df.select(csv.split_fields("v")).collect()]
     assert got == [["a", "b,c", None, 'x"y'], [None], ["a", "b", None, None, None, None],
-                   ['"abc,def'], [None, "x"], ["one"]]
+                   ['"abc,def'], [None, "x"], ["one"], [None, None, "x"], [None, None]]
     counts = [r[0] for r in df.select(csv.field_count("v")).collect()]
-    assert counts == [4, 1, 6, 1, 2, 1]
+    assert counts == [4, 1, 6, 1, 2, 1, 3, 2]
 
 
 def test_trim_trailing_delimiters(spark):
