@@ -25,19 +25,23 @@ def add_lineage(df: DataFrame, load_date: str | dt.date, path_col: str = "file_p
              .withColumn("_source_file", base_name(path_col))
 
 
+def _stage(df: DataFrame, fns: dict[str, object]) -> DataFrame:
+    """One projection applying ``fns[column]`` to the named columns; others pass through."""
+    return df.select(*[fns[c](F.col(c)).alias(c) if c in fns else F.col(c) for c in df.columns])
+
+
 def clean_fields(wide: DataFrame, columns: list[str], date_cols: list[str] = (),
                  phone_cols: list[str] = ()) -> DataFrame:
-    """Field-level standard cleaning: trimming, US dates, phones, then null tokens."""
-    out = wide
-    for c in columns:
-        out = out.withColumn(c, trim_ws(c))
-    for c in date_cols:
-        out = out.withColumn(c, normalize_us_date(c))
-    for c in phone_cols:
-        out = out.withColumn(c, normalize_phone(c))
-    for c in columns:
-        out = out.withColumn(c, nullify_tokens(c))
-    return out
+    """Field-level standard cleaning: trimming, US dates, phones, then null tokens.
+
+    Each step is one projection over all its columns.
+    """
+    out = _stage(wide, {c: trim_ws for c in columns})
+    step: dict[str, object] = {c: normalize_us_date for c in date_cols}
+    step.update({c: normalize_phone for c in phone_cols})
+    if step:
+        out = _stage(out, step)
+    return _stage(out, {c: nullify_tokens for c in columns})
 
 
 def clean_feed(lines: DataFrame, columns: list[str], load_date: str | dt.date,
@@ -75,14 +79,11 @@ def repair_fields(wide: DataFrame, amount_cols: list[str] = (), date_cols: list[
                   transliterate: list[str] = ()) -> DataFrame:
     """Field-level vendor repairs: currency symbols, accounting negatives and thousands
     separators on amounts; several date formats; optional ASCII folding."""
-    out = wide
-    for c in amount_cols:
-        out = out.withColumn(c, strip_thousands(accounting_negative(strip_currency(c))))
-    for c in date_cols:
-        out = out.withColumn(c, parse_date_multi(c))
-    for c in transliterate:
-        out = out.withColumn(c, transliterate_ascii(c))
-    return out
+    step: dict[str, object] = {
+        c: (lambda v: strip_thousands(accounting_negative(strip_currency(v)))) for c in amount_cols}
+    step.update({c: parse_date_multi for c in date_cols})
+    out = _stage(wide, step) if step else wide
+    return _stage(out, {c: transliterate_ascii for c in transliterate}) if transliterate else out
 
 
 def repair_feed(lines: DataFrame, columns: list[str], width: int | None,

@@ -27,18 +27,72 @@ def _result(df: DataFrame, name, status="status", observed=None, threshold=None,
                      lit_or(details).alias("details"))
 
 
+def _rule_counts(rule: str, col: str, as_of: str) -> list:
+    """Conditional counts a business rule needs, evaluated inside the daily profile."""
+    from feedworks.functions.amounts import abs_above, is_negative, is_uncastable, numeric_text
+    from feedworks.functions.dates import iso_date
+    if rule == "negative_amounts":
+        num = numeric_text(col)
+        return [F.count_if(num.isNotNull() & is_negative(num)).alias("r_negative"),
+                F.count_if(is_uncastable(col)).alias("r_uncastable")]
+    if rule == "future_ship_dates":
+        return [F.count_if(iso_date(col) > F.lit(as_of).cast("date")).alias("r_future")]
+    if rule == "amount_outliers":
+        num = numeric_text(col)
+        return [F.count_if(num.isNotNull() & abs_above(num, AMOUNT_OUTLIER_LIMIT))
+                .alias("r_outliers")]
+    raise ValueError(f"unknown rule {rule!r}")
+
+
 def quality_suite(tables: dict[str, DataFrame | None], as_of: str, spark: SparkSession,
                   null_rules=NULL_RATE_RULES, keys=KEY_COLUMNS, rules=BUSINESS_RULES,
-                  table_order=WAREHOUSE_TABLES) -> DataFrame:
+                  table_order=WAREHOUSE_TABLES, days: int = 7, max_dev: int = 20,
+                  cached: list | None = None) -> DataFrame:
     """All checks with verdict columns: one row per check, then ``verdict`` on every row
-    (1 if any FAIL, else 2 if any WARN, else 0).  A table given as None has no rows."""
+    (1 if any FAIL, else 2 if any WARN, else 0).  A table given as None has no rows.
+
+    Each table is read by one partition-pruned aggregate over the load dates of the row-count
+    window, which yields the row counts, missing counts and business-rule counts together;
+    duplicates and freshness add one aggregate each.  The profiles are cached; pass a list as
+    ``cached`` to receive them for ``unpersist`` once the results are stored.
+    """
+    a = F.lit(as_of).cast("date")
+
     def t(name: str) -> DataFrame:
         df = tables.get(name)
         return df if df is not None else _empty_table(spark)
 
+    profiles: dict[str, DataFrame] = {}
+    for name in table_order:
+        df = t(name)
+        aggs = [F.count("*").alias("n_rows")]
+        for table, col, _ in null_rules:
+            if table == name and col in df.columns:
+                aggs.append(F.count_if(F.col(col).isNull() | (F.col(col) == "")).alias(f"m_{col}"))
+        for rule, table, col in rules:
+            if table == name and col in df.columns:
+                aggs += _rule_counts(rule, col, as_of)
+        # At most days + 1 rows: cached so the checks below share one scan of the table.
+        profiles[name] = (df.filter(F.col("_load_date").between(F.date_sub(a, days), a))
+                            .groupBy("_load_date").agg(*aggs).persist())
+        if cached is not None:
+            cached.append(profiles[name])
+
+    def today(name: str) -> DataFrame:
+        return profiles[name].filter(F.col("_load_date") == a)
+
     parts: list[DataFrame] = []
     for name in table_order:
-        rc = q.check_row_count(t(name), as_of, table_name=name)
+        prof = profiles[name]
+        agg = prof.agg(
+            F.coalesce(F.sum(F.when(F.col("_load_date") == a, F.col("n_rows"))), F.lit(0))
+             .cast("bigint").alias("today"),
+            F.coalesce(F.round(F.try_divide(
+                F.sum(F.when(F.col("_load_date") < a, F.col("n_rows"))).cast("decimal(38,6)"),
+                F.count_if(F.col("_load_date") < a).cast("decimal(38,6)")), 0), F.lit(0))
+             .cast("bigint").alias("baseline"))
+        deviation, status = q.row_count_verdict(F.col("today"), F.col("baseline"), max_dev)
+        rc = agg.select("today", "baseline", deviation.alias("deviation"), status.alias("status"))
         parts.append(_result(rc, f"row_count:{name}", observed=F.col("today"),
                              threshold=F.col("baseline"), details=F.col("deviation")))
     for name, col, limit in null_rules:
@@ -48,35 +102,38 @@ def quality_suite(tables: dict[str, DataFrame | None], as_of: str, spark: SparkS
                 F.lit("PASS").alias("status"))
             parts.append(_result(empty, f"null_rate:{name}.{col}", threshold=F.lit(limit)))
             continue
-        nr = q.check_null_rate(df, as_of, {col: limit}, table_name=name)
+        agg = today(name).agg(F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n"),
+                              F.coalesce(F.sum(f"m_{col}"), F.lit(0)).alias("m"))
+        pct = F.when(F.col("n") > 0, F.round(F.try_divide(
+            (F.col("m") * 100).cast("decimal(38,6)"), F.col("n").cast("decimal(38,6)")), 2))
+        nr = agg.select(pct.cast("double").alias("null_pct"),
+                        q.null_rate_verdict(pct, F.col("n"), F.lit(limit), False).alias("status"))
         parts.append(_result(nr, f"null_rate:{name}.{col}", observed=F.col("null_pct"),
-                             threshold=F.col("limit_pct")))
+                             threshold=F.lit(limit)))
     for name, key in keys.items():
-        d = q.check_duplicates(t(name) if key in t(name).columns else
-                               t(name).withColumn(key, F.lit(None).cast("string")),
-                               as_of, key, name)
+        df = t(name)
+        if key not in df.columns:
+            df = df.withColumn(key, F.lit(None).cast("string"))
+        d = q.check_duplicates(df, as_of, key, name)
         parts.append(_result(d, f"duplicates:{name}.{key}", observed=F.col("dup_keys")))
     for name in keys:
-        fr = q.check_freshness(t(name), as_of, name)
+        fr = q.check_freshness(t(name).select("_load_date"), as_of, name)
         parts.append(_result(fr, f"freshness:{name}", observed=F.col("last_load"),
                              details=F.col("details")))
     for rule, name, col in rules:
-        df = t(name)
-        if col not in df.columns:
-            df = df.withColumn(col, F.lit(None).cast("string"))
-        if rule == "negative_amounts":
-            r = q.check_negative_amounts(df, as_of, col)
-            parts.append(_result(r, f"biz_rule:{rule}", observed=F.col("n_negative"),
-                                 details=F.concat(F.lit("uncastable="), F.col("n_uncastable"))))
-        elif rule == "future_ship_dates":
-            r = q.check_future_dates(df, as_of, col)
-            parts.append(_result(r, f"biz_rule:{rule}", observed=F.col("n_future")))
-        elif rule == "amount_outliers":
-            r = q.check_amount_outliers(df, as_of, col, AMOUNT_OUTLIER_LIMIT)
-            parts.append(_result(r, f"biz_rule:{rule}", observed=F.col("n_outliers"),
-                                 threshold=F.lit(AMOUNT_OUTLIER_LIMIT)))
+        cols = {"negative_amounts": ["r_negative", "r_uncastable"],
+                "future_ship_dates": ["r_future"], "amount_outliers": ["r_outliers"]}[rule]
+        if col in t(name).columns:
+            agg = today(name).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in cols])
         else:
-            raise ValueError(f"unknown rule {rule!r}")
+            agg = spark.createDataFrame([tuple(0 for _ in cols)], ", ".join(f"{c} long" for c in cols))
+        hit = F.col(cols[0]) > 0
+        r = agg.select(*cols, F.when(hit, "WARN").otherwise("PASS").alias("status"))
+        details = (F.concat(F.lit("uncastable="), F.col("r_uncastable"))
+                   if rule == "negative_amounts" else None)
+        threshold = F.lit(AMOUNT_OUTLIER_LIMIT) if rule == "amount_outliers" else None
+        parts.append(_result(r, f"biz_rule:{rule}", observed=F.col(cols[0]),
+                             threshold=threshold, details=details))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -91,11 +148,14 @@ def run_quality_suite(tables: dict[str, DataFrame | None], as_of: str, run_id: s
                       out_root: str, spark: SparkSession) -> DataFrame:
     """Run the suite, write ``check_results`` (with run id and date) and, when the verdict is
     1, a CRITICAL alert to the outbox; returns the stored results."""
-    results = quality_suite(tables, as_of, spark).withColumn("run_id", F.lit(run_id)) \
-        .withColumn("check_date", F.lit(as_of).cast("date"))
+    cached: list = []
+    results = quality_suite(tables, as_of, spark, cached=cached) \
+        .withColumn("run_id", F.lit(run_id)).withColumn("check_date", F.lit(as_of).cast("date"))
     path = f"{out_root.rstrip('/')}/check_results"
     (results.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("check_date", "run_id").parquet(path))
+    for df in cached:
+        df.unpersist()
     stored = spark.read.parquet(path).filter(
         (F.col("run_id") == run_id) & (F.col("check_date") == F.lit(as_of).cast("date")))
     alert = (stored.filter(F.col("verdict") == 1).limit(1)

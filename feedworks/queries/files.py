@@ -84,11 +84,13 @@ def api_feed_collect(spark: SparkSession, root: str) -> DataFrame:
     """Records read by following each request's paging, retry and envelope rules.
 
     Writes one JSON array per request into an incoming zone and a report of the requests that
-    ended at a failed page; returns the record rows.
+    ended at a failed page; returns the record rows.  The paging state is computed once and
+    cached; the two outputs are written concurrently.
     """
+    from feedworks.plans.loading import run_concurrently
     out = run_folder(spark, "api_feed_collect")
-    pages = read_table(spark, root, "api_pages")
-    recs = api.collect_api_records(pages).persist()
+    state = api.collect_requests(read_table(spark, root, "api_pages")).persist()
+    recs = api.request_records(state)
     arrays = (recs.groupBy(*api.REQUEST)
                   .agg(F.array_sort(F.collect_list(F.struct("page", "position", "record")))
                         .alias("r"))
@@ -98,9 +100,14 @@ def api_feed_collect(spark: SparkSession, root: str) -> DataFrame:
                            .alias("file_path"),
                           F.concat(F.lit("["), F.array_join(F.transform("r", lambda x: x.record),
                                                             ","), F.lit("]")).alias("doc")))
-    arrays.write.mode("overwrite").parquet(f"{out}/incoming")
-    api.failed_requests(pages).write.mode("overwrite").parquet(f"{out}/failed_requests")
-    return recs
+    failed = api.request_failures(state)
+    run_concurrently([
+        lambda: arrays.write.mode("overwrite").parquet(f"{out}/incoming"),
+        lambda: failed.write.mode("overwrite").parquet(f"{out}/failed_requests"),
+        lambda: recs.write.mode("overwrite").parquet(f"{out}/records"),
+    ])
+    state.unpersist()
+    return spark.read.parquet(f"{out}/records")
 
 
 def typed_order_view(spark: SparkSession, root: str) -> DataFrame:

@@ -80,16 +80,25 @@ def collect_requests(pages: DataFrame, sizes: dict[tuple[str, str], int] = PAGE_
                 .select(*REQUEST, "page", "records", "failed_page"))
 
 
-def collect_api_records(pages: DataFrame, **kw) -> DataFrame:
-    """One row per record read: request, page, position from 1, compact JSON record."""
-    return (collect_requests(pages, **kw)
-            .filter(F.col("records").isNotNull())
+def request_records(state: DataFrame) -> DataFrame:
+    """Record rows of a paging state from ``collect_requests``."""
+    return (state.filter(F.col("records").isNotNull())
             .select(*REQUEST, "page", F.posexplode("records").alias("pos", "record"))
             .select(*REQUEST, "page", (F.col("pos") + 1).cast("int").alias("position"),
                     "record"))
 
 
+def request_failures(state: DataFrame) -> DataFrame:
+    """Requests of a paging state that ended at a page without a successful attempt."""
+    return (state.filter(F.col("failed_page").isNotNull())
+            .select(*REQUEST, "failed_page").distinct())
+
+
+def collect_api_records(pages: DataFrame, **kw) -> DataFrame:
+    """One row per record read: request, page, position from 1, compact JSON record."""
+    return request_records(collect_requests(pages, **kw))
+
+
 def failed_requests(pages: DataFrame, **kw) -> DataFrame:
     """Requests that ended at a page without a successful attempt."""
-    return (collect_requests(pages, **kw).filter(F.col("failed_page").isNotNull())
-            .select(*REQUEST, "failed_page").distinct())
+    return request_failures(collect_requests(pages, **kw))
