@@ -105,3 +105,42 @@ def duplicate_keys_across_loads(spark: SparkSession, root: str) -> DataFrame:
              .filter(F.col("n_rows") >= 2)
              .select("order_id", F.col("n_rows").cast("bigint"),
                      F.col("n_load_dates").cast("bigint"), "first_load", "last_load"))
+
+
+TIMESTAMP_FORMATS = ["yyyy-MM-dd'T'HH:mm:ssXXX", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX",
+                     "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd'T'HH:mm:ss"]
+
+
+def typed_transaction_view(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded transactions with business types: the amount as decimal(18,2) after currency
+    signs are removed (NULL when not a plain number), the timestamp parsed from its ISO styles
+    as UTC (NULL when none fits)."""
+    from feedworks.functions.amounts import numeric_text, strip_currency
+    from feedworks.functions.text import strip_white_space
+    t = read_table(spark, root, "wh_transactions")
+    amount = numeric_text(strip_currency("amount"))
+    ts = strip_white_space("timestamp")
+    parsed = F.coalesce(*[F.try_to_timestamp(ts, F.lit(f)) for f in TIMESTAMP_FORMATS])
+    return t.select("transaction_id", "account_id", "transaction_type",
+                    F.when(amount.rlike(r"^-?\d+(?:\.\d{1,2})?\z"),
+                           amount.try_cast("decimal(18,2)")).alias("amount"),
+                    strip_white_space("currency").alias("currency"), parsed.alias("ts"),
+                    "status", "_load_date")
+
+
+def orphan_shipments(spark: SparkSession, root: str) -> DataFrame:
+    """Per load date: shipments whose order reference names no loaded order, and all shipments.
+
+    The anti join runs on the distinct order ids (one row per order, so a hot customer adds no
+    skew); Spark broadcasts that side only when its measured size allows.
+    """
+    ships = read_table(spark, root, "wh_shipments")
+    orders = (read_table(spark, root, "wh_orders").filter(F.col("order_id").isNotNull())
+              .select(F.col("order_id").alias("order_reference")).distinct())
+    orphans = ships.filter(F.col("order_reference").isNotNull()).join(
+        orders, "order_reference", "left_anti")
+    per_day = orphans.groupBy("_load_date").agg(F.count("*").alias("n_orphans"))
+    totals = ships.groupBy("_load_date").agg(F.count("*").alias("n_shipments"))
+    return (totals.join(per_day, "_load_date", "left")
+                  .select("_load_date", "n_shipments",
+                          F.coalesce("n_orphans", F.lit(0)).alias("n_orphans")))
