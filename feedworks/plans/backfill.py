@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from feedworks.functions.text import base_name
 from feedworks.operators.clean import clean_fields, repair_feed
 from feedworks.operators.warehouse import append_load, table_path
+from feedworks.plans.loading import run_concurrently
 from feedworks.specs import (AMOUNT_COLUMNS, BACKFILL_SOURCES, DATE_COLUMNS, PHONE_COLUMNS,
                              TABLE_COLUMNS, TABLE_WIDTHS)
 
@@ -69,8 +70,9 @@ def backfill(spark: SparkSession, lines: DataFrame, warehouse: str, work: str, s
     files = files.filter(F.col("table_name").isin(tables)).persist()
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    reports = []
-    for table in tables:
+    reports: dict[str, DataFrame] = {}
+
+    def replace_table(table: str) -> None:
         staged = f"{work}/staging/{table}"
         rows = reload_rows(lines, files, table).withColumn("_batch_id", F.lit(batch_id))
         (rows.select(*TABLE_COLUMNS[table], "_source_file", "_load_date", "_batch_id")
@@ -78,12 +80,13 @@ def backfill(spark: SparkSession, lines: DataFrame, warehouse: str, work: str, s
         dates = [r[0] for r in files.filter(F.col("table_name") == table)
                  .select("load_date").distinct().collect()]
         if not dates:
-            continue
+            return
         path = table_path(warehouse, table)
         hp = jvm.org.apache.hadoop.fs.Path(path)
         fs = hp.getFileSystem(conf)
         date_lits = [F.lit(str(d)).cast("date") for d in dates]
-        if fs.exists(hp):
+        existed = fs.exists(hp)
+        if existed:
             before = (spark.read.parquet(path).filter(F.col("_load_date").isin(date_lits))
                       .groupBy("_load_date").agg(F.count("*").alias("rows_deleted")))
             before.write.mode("overwrite").parquet(f"{work}/deleted/{table}")
@@ -95,16 +98,20 @@ def backfill(spark: SparkSession, lines: DataFrame, warehouse: str, work: str, s
         dates_df = files.filter(F.col("table_name") == table).select(
             F.col("load_date").alias("_load_date")).distinct()
         rep = dates_df.join(loaded, "_load_date", "left")
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{work}/deleted/{table}")):
+        if existed:
             rep = rep.join(spark.read.parquet(f"{work}/deleted/{table}"), "_load_date", "left")
         else:
             rep = rep.withColumn("rows_deleted", F.lit(0))
-        reports.append(rep.select(F.lit(names.get(table, table)).alias("table_name"),
-                                  F.col("_load_date").alias("load_date"),
-                                  F.coalesce("rows_deleted", F.lit(0)).cast("bigint")
-                                  .alias("rows_deleted"),
-                                  F.coalesce("rows_loaded", F.lit(0)).cast("bigint")
-                                  .alias("rows_loaded")))
+        reports[table] = rep.select(F.lit(names.get(table, table)).alias("table_name"),
+                                    F.col("_load_date").alias("load_date"),
+                                    F.coalesce("rows_deleted", F.lit(0)).cast("bigint")
+                                    .alias("rows_deleted"),
+                                    F.coalesce("rows_loaded", F.lit(0)).cast("bigint")
+                                    .alias("rows_loaded"))
+
+    # Tables are independent: each is staged, cleared and reloaded as its own concurrent job.
+    run_concurrently([lambda t=t: replace_table(t) for t in tables])
+    reports = [reports[t] for t in tables if t in reports]
     files.unpersist()
     if not reports:
         return spark.createDataFrame([], "table_name string, load_date date, rows_deleted bigint, "
