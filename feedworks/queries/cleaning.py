@@ -78,9 +78,10 @@ def add_lineage(spark: SparkSession, root: str, load_date: str = "2024-03-31") -
 
 
 def drop_repeated_headers(spark: SparkSession, root: str) -> DataFrame:
-    """CSV lines without later repeats of their file's header (compared without BOM and CR)."""
+    """CSV lines without later repeats of their file's header; every line is compared without
+    its trailing CR and a leading BOM."""
     lines = csv_lines(read_table(spark, root, "drop_lines"))
-    cleaned = lines.withColumn("line", text.strip_bom_crlf("line", "line_no"))
+    cleaned = lines.withColumn("line", text.strip_bom_crlf("line", mode="repair"))
     return _drop_headers(cleaned).select("file_path", "line_no")
 
 
