@@ -153,7 +153,8 @@ def quarantine_bad_files(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "quarantine_bad_files")
     lines = delimited.csv_lines(read_table(spark, root, "drop_lines"))
     verdicts = csv_verdicts(_shape(lines))
-    marked = quarantine(lines, verdicts).persist()
+    quarantine(lines, verdicts).write.mode("overwrite").parquet(f"{out}/marked")
+    marked = spark.read.parquet(f"{out}/marked")
     (marked.filter(~F.col("accepted")).select("file_path", "line_no", "line", "reason")
            .write.mode("overwrite").partitionBy("reason").parquet(f"{out}/errors"))
     return marked.select("file_path", "line_no", "accepted", "reason")
