@@ -104,3 +104,43 @@ def test_flatten_json_records(spark, scale):
                 want[(r["file_path"], n, pos, col, text)] += 1
     got = Counter(tuple(r) for r in files.flatten_json_records(spark, data_root(scale)).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_json_feed_load(spark, scale):
+    want = Counter()
+    for r in table(scale, "json_drops"):
+        if not r["file_path"].startswith("incoming/"):
+            continue
+        value = parse_exact(r["doc"])
+        if value is None:
+            continue
+        items = value if isinstance(value, list) else [value] if isinstance(value, tuple) else []
+        for n, item in enumerate(items, 1):
+            pairs = {}
+            for k, v in (item[1] if isinstance(item, tuple) and item[0] == "obj" else []):
+                pairs[k] = v
+            for k, v in pairs.items():
+                if v is None:
+                    text = None
+                elif isinstance(v, tuple) and v[0] == "num":
+                    text = v[1]
+                elif isinstance(v, str):
+                    text = v
+                elif v is True or v is False:
+                    text = "true" if v else "false"
+                else:
+                    text = dump(v)
+                want[(r["file_path"].rsplit("/", 1)[-1], n, k, text)] += 1
+    got = Counter(tuple(r) for r in files.json_feed_load(spark, data_root(scale)).collect())
+    assert got == want
+
+
+def test_fixed_width_comma_option(spark):
+    root = data_root("sf0.01")
+    plain = {(r.file_path, r.line_no): r.notes for r in files.read_fixed_width(spark, root).collect()}
+    swapped = {(r.file_path, r.line_no): r.notes
+               for r in files.read_fixed_width(spark, root, replace_commas=True).collect()}
+    assert plain.keys() == swapped.keys()
+    assert all((v or "").replace(",", ";") == (swapped[k] or "") for k, v in plain.items())
+    assert any("," in (v or "") for v in plain.values())
