@@ -159,3 +159,14 @@ def test_json_documents(spark, scale):
     root = data_root(scale)
     assert Counter(tuple(r) for r in files.validate_json_docs(spark, root).collect()) == valid
     assert Counter(tuple(r) for r in files.read_json_records(spark, root).collect()) == recs
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_write_feed_csv_reads_back(spark, scale):
+    lines = [r.line for r in files.write_feed_csv(spark, data_root(scale)).collect()]
+    parsed = list(csv.reader(lines))
+    header, body = parsed[0], parsed[1:]
+    source = [r for r in table(scale, "wh_shipments") if r["_load_date"] == dt.date(2024, 3, 30)]
+    assert header == list(source[0].keys())
+    want = Counter(tuple("" if v is None else str(v) for v in r.values()) for r in source)
+    assert Counter(tuple(r) for r in body) == want
