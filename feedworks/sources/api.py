@@ -102,3 +102,59 @@ def collect_api_records(pages: DataFrame, **kw) -> DataFrame:
 def failed_requests(pages: DataFrame, **kw) -> DataFrame:
     """Requests that ended at a page without a successful attempt."""
     return request_failures(collect_requests(pages, **kw))
+
+
+PAGES_SCHEMA = ("vendor string, endpoint string, scope string, req_date date, page int, "
+                "attempt int, http_status int, fetched_at timestamp, body string")
+
+
+def fetch_pages(requests: DataFrame, fetch_page, sizes: dict[tuple[str, str], int] = PAGE_SIZES,
+                max_pages: int = MAX_PAGES, keys: list[str] = ENVELOPE_KEYS,
+                retry_wait: float = 10.0, pause: float = 0.5, partitions: int | None = None
+                ) -> DataFrame:
+    """Fetch every request's pages on the executors and return them as ``api_pages`` rows.
+
+    ``requests`` holds ``vendor, endpoint, scope, req_date``; ``fetch_page(vendor, endpoint,
+    scope, req_date, page)`` returns ``(http_status, body)``.  Requests are spread over tasks
+    by hash; each task walks its requests' pages from 1, retries a failed page once after
+    ``retry_wait`` seconds, waits ``pause`` seconds between pages, and stops after a short or
+    empty page, a page failing twice, or ``max_pages``.  Every attempt becomes a row, so the
+    result feeds ``collect_requests`` and ``unwrap_envelope`` unchanged.
+    """
+    import datetime as dt
+    import time
+
+    import pandas as pd
+
+    from feedworks.functions.jsontext import envelope_records
+
+    def walk(batches):
+        for pdf in batches:
+            out = []
+            for vendor, endpoint, scope, req_date in pdf[REQUEST].itertuples(index=False):
+                size = sizes.get((vendor, endpoint))
+                for page in range(1, max_pages + 1):
+                    body, ok = None, False
+                    for attempt in (1, 2):
+                        if attempt == 2 and retry_wait:
+                            time.sleep(retry_wait)
+                        status, body = fetch_page(vendor, endpoint, scope, req_date, page)
+                        out.append((vendor, endpoint, scope, req_date, page, attempt, int(status),
+                                    dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), body))
+                        if int(status) == 200:
+                            ok = True
+                            break
+                    if not ok:
+                        break
+                    n = len(envelope_records(body, keys))
+                    if n == 0 or (size is not None and n < size):
+                        break
+                    if pause:
+                        time.sleep(pause)
+            yield pd.DataFrame(out, columns=["vendor", "endpoint", "scope", "req_date", "page",
+                                             "attempt", "http_status", "fetched_at", "body"])
+
+    reqs = requests.select(*REQUEST).distinct()
+    if partitions:
+        reqs = reqs.repartition(partitions, *REQUEST)
+    return reqs.mapInPandas(walk, PAGES_SCHEMA)

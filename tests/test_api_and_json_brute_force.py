@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import Counter, defaultdict
 
 import pytest
@@ -144,3 +145,37 @@ def test_fixed_width_comma_option(spark):
     assert plain.keys() == swapped.keys()
     assert all((v or "").replace(",", ";") == (swapped[k] or "") for k, v in plain.items())
     assert any("," in (v or "") for v in plain.values())
+
+
+def test_fetch_pages_follows_paging_rules(spark):
+    from feedworks.sources import api
+    calls = {}
+
+    def made_up_fetcher(vendor, endpoint, scope, req_date, page):
+        # Pages of a made-up API used only by this test: scope 'full' has two full pages and a
+        # short third; 'flaky' fails page 1 once, then serves one short page; 'down' always fails.
+        import json as _json
+        if scope == "down":
+            return 503, "unavailable"
+        if scope == "flaky":
+            calls[(scope, page)] = calls.get((scope, page), 0) + 1
+            if calls[(scope, page)] == 1:
+                return 503, "busy"
+            return 200, _json.dumps({"data": [{"id": 1}]})
+        n = 2 if page < 3 else 1
+        return 200, _json.dumps({"page": page, "results": [{"id": page * 10 + i} for i in range(n)]})
+
+    reqs = spark.createDataFrame(
+        [("v", "e", s, dt.date(2024, 3, 1)) for s in ("full", "flaky", "down")],
+        "vendor string, endpoint string, scope string, req_date date")
+    pages = api.fetch_pages(reqs, made_up_fetcher, sizes={("v", "e"): 2}, retry_wait=0, pause=0,
+                            partitions=1).persist()
+    got = sorted((r.scope, r.page, r.attempt, r.http_status) for r in pages.collect())
+    assert got == [("down", 1, 1, 503), ("down", 1, 2, 503), ("flaky", 1, 1, 503),
+                   ("flaky", 1, 2, 200), ("full", 1, 1, 200), ("full", 2, 1, 200),
+                   ("full", 3, 1, 200)]
+    recs = sorted((r.scope, r.page, r.position) for r in api.collect_api_records(pages).collect())
+    assert recs == [("flaky", 1, 1), ("full", 1, 1), ("full", 1, 2), ("full", 2, 1),
+                    ("full", 2, 2), ("full", 3, 1)]
+    failed = [r.scope for r in api.failed_requests(pages).collect()]
+    assert failed == ["down"]
