@@ -48,30 +48,33 @@ def retry_quarantine(spark: SparkSession, lines: DataFrame, docs: DataFrame, war
     shape = validate_csv_shape(fixed).select("file_path", F.col("status").alias("shape"))
     csv_ok = (shape.withColumn("table_name", route_expr("file_path"))
                    .filter((F.col("shape") == "OK") & F.col("table_name").isNotNull()
-                           & F.col("file_path").endswith(".csv")))
+                           & F.col("file_path").endswith(".csv"))
+                   .withColumn("source", F.lit("lines")))
     split = split_documents(docs).persist()
     json_ok = (split.withColumn("table_name", route_expr("file_path"))
                     .filter(F.col("valid") & F.col("table_name").isNotNull())
-                    .select("file_path", "table_name"))
-    ok = csv_ok.select("file_path", "table_name").unionByName(json_ok).persist()
+                    .select("file_path", "table_name", F.lit("docs").alias("source")))
+    ok = csv_ok.select("file_path", "table_name", "source").unionByName(json_ok).persist()
     tables = sorted(r[0] for r in ok.select("table_name").distinct().collect())
     counts, cached = [], []
     for table in tables:
-        files = ok.filter(F.col("table_name") == table).select("file_path")
+        mine = ok.filter(F.col("table_name") == table)
         cols = TABLE_COLUMNS[table]
-        if FEED_FORMATS.get(table) == "json":
-            recs = (split.join(files, "file_path", "left_semi")
-                         .select("file_path", F.explode("records").alias("record")))
-            rows = json_table_rows(recs, table, load_date)
-        else:
-            tl = fixed.join(files, "file_path", "left_semi")
-            recs = records(tl, keep=~is_blank_row("line"), prepared=True)
-            wide = repair_fields(bind_columns(recs, cols), AMOUNT_COLUMNS.get(table, []),
-                                 DATE_COLUMNS.get(table, []))
-            rows = (clean_fields(wide, cols, DATE_COLUMNS.get(table, []),
-                                 PHONE_COLUMNS.get(table, []))
-                    .withColumn("_load_date", F.lit(load_date).cast("date"))
-                    .withColumn("_source_file", base_name("file_path")))
+        keep_cols = cols + ["file_path", "_load_date", "_source_file"]
+        json_files = mine.filter(F.col("source") == "docs").select("file_path")
+        recs = (split.join(json_files, "file_path", "left_semi")
+                     .select("file_path", F.explode("records").alias("record")))
+        documents = json_table_rows(recs, table, load_date)
+        csv_files = mine.filter(F.col("source") == "lines").select("file_path")
+        tl = fixed.join(csv_files, "file_path", "left_semi")
+        lrecs = records(tl, keep=~is_blank_row("line"), prepared=True)
+        wide = repair_fields(bind_columns(lrecs, cols), AMOUNT_COLUMNS.get(table, []),
+                             DATE_COLUMNS.get(table, []))
+        delimited = (clean_fields(wide, cols, DATE_COLUMNS.get(table, []),
+                                  PHONE_COLUMNS.get(table, []))
+                     .withColumn("_load_date", F.lit(load_date).cast("date"))
+                     .withColumn("_source_file", base_name("file_path")))
+        rows = delimited.select(*keep_cols).unionByName(documents.select(*keep_cols))
         rows = rows.withColumn("_batch_id", F.lit(batch_id)).persist()
         cached.append(rows)
         append_load(rows.drop("file_path", "line_no"), warehouse, table,
