@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks.operators.clean import clean_fields, repair_fields, repair_lines
+from feedworks.functions.csv import trim_trailing_delimiters
+from feedworks.functions.text import strip_bom_crlf
+from feedworks.operators.clean import clean_fields, drop_repeated_headers, repair_fields
 from feedworks.operators.routing import route_expr
 from feedworks.operators.validate import declared_width, validate_csv_shape
 from feedworks.operators.warehouse import append_load, archive_inputs
@@ -25,12 +27,9 @@ def _repaired_lines(lines: DataFrame) -> DataFrame:
     """Line repairs with each file's declared width; blank rows dropped."""
     width = declared_width("file_path", DECLARED_WIDTHS)
     with_w = lines.withColumn("_w", width)
-    from feedworks.functions.text import strip_bom_crlf
-    from feedworks.functions.csv import trim_trailing_delimiters
     fixed = (with_w.withColumn("line", strip_bom_crlf("line", mode="repair"))
                    .withColumn("line", trim_trailing_delimiters("line", F.col("_w")))
                    .drop("_w"))
-    from feedworks.operators.clean import drop_repeated_headers
     out = drop_repeated_headers(fixed)
     return out.filter((F.col("line_no") == 1) | ~is_blank_row("line"))
 
