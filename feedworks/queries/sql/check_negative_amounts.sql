@@ -3,7 +3,7 @@ WITH t AS (
   SELECT total_amount AS raw,
          regexp_replace(total_amount, '^[\s\p{Z}\x{0B}\x{85}]+|[\s\p{Z}\x{0B}\x{85}]+$', '', 'g') AS v
   FROM wh_orders WHERE _load_date = DATE '2024-03-31'),
-c AS (SELECT count(*) FILTER (WHERE regexp_full_match(v, '[+-]?\d+(\.\d+)?') AND CAST(v AS DOUBLE) < 0) AS n_negative,
+c AS (SELECT count(*) FILTER (WHERE regexp_full_match(v, '[+-]?\d+(\.\d+)?') AND try_cast(v AS DOUBLE) < 0) AS n_negative,
              count(*) FILTER (WHERE raw IS NOT NULL AND raw <> '' AND NOT regexp_full_match(v, '[+-]?\d+(\.\d+)?'))
                AS n_uncastable
       FROM t)
