@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from feedworks.functions.text import folder_name
 from feedworks.operators import alerts
+from feedworks.plans import monitors
 from feedworks.queries.logs import pipeline_events
 from feedworks.sources import logs
+from feedworks.session import run_folder
 from feedworks.sources.tables import read_table
 
 
@@ -48,17 +50,13 @@ def route_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def log_monitor_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Routed pipeline-log alerts after the per-file cool-down, from an empty state."""
-    from feedworks.plans.monitors import log_monitor_alerts as run
-    from feedworks.session import run_folder
     out = run_folder(spark, "log_monitor_alerts")
-    run(pipeline_events(spark, root), f"{out}/state", f"{out}/outbox")
+    monitors.log_monitor_alerts(pipeline_events(spark, root), f"{out}/state", f"{out}/outbox")
     return spark.read.parquet(f"{out}/outbox")
 
 
 def health_monitor_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Routed health alerts: failure-set changes and cooled-down metric thresholds."""
-    from feedworks.plans.monitors import health_monitor_alerts as run
-    from feedworks.session import run_folder
     out = run_folder(spark, "health_monitor_alerts")
-    run(read_table(spark, root, "probe_readings"), f"{out}/state", f"{out}/outbox")
+    monitors.health_monitor_alerts(read_table(spark, root, "probe_readings"), f"{out}/state", f"{out}/outbox")
     return spark.read.parquet(f"{out}/outbox")
