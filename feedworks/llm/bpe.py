@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 # The split pattern of a byte-level pre-tokenizer that names none itself.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NEVER = 1 << 40
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 CACHED_LENGTH = 64
 # Texts with other characters are left to the tokenizer's own normalizer and splitter.  Within
 # these, the classes of the standard library's expressions equal the Unicode properties.
@@ -106,11 +106,12 @@ class BpeCodec:
                 reachable[i] = (reachable[halves[0]] and reachable[halves[1]]
                                 and self._apart(*halves, formed=True))
         ids = {spelled[i]: i for i, good in reachable.items() if good}
-        self._length = {i: len(s) for s, i in ids.items()}
+        self._length = [0] * size
+        self._shorter = [-1] * size
         self._found = ahocorasick.Automaton()
-        self._shorter: dict[int, int] = {}
         for s, i in ids.items():
             self._found.add_word(s, i)
+            self._length[i] = len(s)
             self._shorter[i] = next((ids[s[:n]] for n in range(len(s) - 1, 0, -1)
                                      if s[:n] in ids), -1)
         self._found.make_automaton()
@@ -154,36 +155,36 @@ class BpeCodec:
 
     def encode_symbols(self, word: str) -> list[int]:
         """Token ids of one word, given as symbols."""
-        longest = [-1] * len(word)
-        length, shorter, fits = self._length, self._shorter, self._fits
-        for end, i in self._found.iter(word):
-            start = end - length[i] + 1
-            if longest[start] < 0 or length[longest[start]] < length[i]:
-                longest[start] = i
+        size, length, shorter, fits = len(word), self._length, self._shorter, self._fits
+        longest = [-1] * (size + 1)
+        for end, i in self._found.iter(word):  # a later end is a longer token
+            longest[end - length[i] + 1] = i
         out: list[int] = []
-        open_ = bytearray(b"\1" * (len(word) + 1))
-        at, token = 0, longest[0]
-        while at < len(word):
+        open_ = bytearray(b"\1" * (size + 1))
+        at, token, last = 0, longest[0], -1
+        while at < size:
             while token >= 0:
                 if open_[at + length[token]]:
-                    if not out:
+                    if last < 0:
                         break
-                    pair = (out[-1], token)
+                    pair = (last, token)
                     good = fits.get(pair)
                     if good is None:
-                        if len(fits) > 4 * CACHED_WORDS:
+                        if len(fits) > CACHED_WORDS:
                             fits.clear()
-                        good = fits[pair] = self._apart(*pair)
+                        good = fits[pair] = self._apart(last, token)
                     if good:
                         break
                 token = shorter[token]
             if token >= 0:
                 out.append(token)
+                last = token
                 at += length[token]
-                token = longest[at] if at < len(word) else -1
+                token = longest[at]
             else:
                 open_[at] = 0
                 token = out.pop()
+                last = out[-1] if out else -1
                 at -= length[token]
                 token = shorter[token]
         return out
