@@ -251,9 +251,10 @@ def covered(runs: list[dict[str, int]], length: int) -> list[tuple[int, int]]:
 
 
 def _with_runs(docs: DataFrame, length: int) -> DataFrame:
-    """``row`` (all columns), ``text`` and the repeated ``runs`` of every row, null where it has none."""
+    """``row`` (all other columns), ``text`` and the repeated ``runs`` of every row, null where it has none."""
     marked = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("text").alias("text"),
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row"),
+        F.col("text").alias("text"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("id"),
         F.xxhash64("doc_id", "text").alias("mark"))
     return marked.join(find_repeats(marked, length), ["id", "mark"], "left")
@@ -310,10 +311,8 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                                              ["row", "kept"])
 
     rows = _with_runs(docs, length)
-    others = [f"`{c}`" for c in docs.columns if c != "text"]
-    kind = rows.select(F.struct(*[F.col(f"row.{c}") for c in others]).alias("row")).schema[0].dataType
-    kept = (rows.select(F.struct(*[F.col(f"row.{c}") for c in others]).alias("row"), "text", "runs")
-            .mapInArrow(run, f"row {kind.simpleString()}, kept string"))
+    kind = rows.schema["row"].dataType.simpleString()
+    kept = rows.select("row", "text", "runs").mapInArrow(run, f"row {kind}, kept string")
     types = dict(docs.dtypes)
     columns = {"text": F.col("kept"), "n_chars": F.length("kept").cast(types.get("n_chars", "long"))}
     return kept.select(*[columns.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
