@@ -145,7 +145,9 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame,
     unique = first.select(*KEY, "c.*")
     answers = results.groupBy(*KEY).agg(F.min("content").alias("content"), F.lit(True).alias("answered"))
     schemas = tools.groupBy("name").agg(F.min("schema").alias("schema"))
-    linked = (unique.join(steps(unique.filter("call_id IS NOT NULL AND conv_id IS NOT NULL")), KEY, "left")
+    keyed = F.col("call_id").isNotNull() & F.col("conv_id").isNotNull()
+    linked = (unique.join(steps(unique.filter(keyed)), KEY, "left")
+              .withColumn("step", F.when(keyed, F.col("step")).otherwise(0))
               .join(answers, KEY, "full_outer").join(schemas, "name", "left"))
     linked = checkpointed(linked.withColumn("called", F.col("turn").isNotNull() | F.col("name").isNotNull()))
     made = (linked.filter("called")

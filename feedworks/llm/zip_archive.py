@@ -51,13 +51,13 @@ def _directory_place(file: pa.NativeFile, size: int) -> tuple[int, int, int]:
     """Start, length and number of entries of the central directory."""
     start = max(0, size - TAIL)
     tail = read_range(file, start, size - start)
-    at = tail.rfind(END)
+    at = tail.rfind(END, 0, max(0, len(tail) - 18))  # 22 bytes must follow
     while at >= 0 and at + 22 + struct.unpack_from("<H", tail, at + 20)[0] != len(tail):
-        at = tail.rfind(END, 0, at)  # the signature stood inside the comment
+        at = tail.rfind(END, 0, at + 3)  # the signature stood inside the comment
     if at < 0:
         raise ValueError("not a ZIP package: it has no end record")
     count, length, place = struct.unpack_from("<HII", tail, at + 10)
-    if FULL16 in (count,) or FULL32 in (length, place):
+    if count == FULL16 or FULL32 in (length, place):
         if at < 20 or tail[at - 20:at - 16] != LOCATOR64:
             raise ValueError("the ZIP64 locator is missing")
         where = struct.unpack_from("<Q", tail, at - 12)[0]
