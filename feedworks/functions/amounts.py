@@ -53,3 +53,14 @@ def is_uncastable(c: Column | str) -> Column:
     """Non-NULL, non-empty text that is not a plain number."""
     c = _col(c)
     return c.isNotNull() & (c != "") & numeric_text(c).isNull()
+
+
+def rounded_ratio(part: Column, whole: Column, places: int) -> Column:
+    """``part / whole`` of two counts, rounded half up; NULL if ``whole`` is not above zero.
+
+    Whole-number arithmetic, so no digit is rounded twice.
+    """
+    doubled = part.cast("bigint") * (2 * 10 ** places) + whole
+    steps = F.round((doubled - doubled % (whole * 2)) / (whole * 2)).cast("decimal(20,0)")
+    return F.when(whole > 0, (steps / F.lit(10 ** places).cast("decimal(10,0)"))
+                  .cast(f"decimal(38,{places})"))

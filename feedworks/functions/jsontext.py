@@ -10,6 +10,8 @@ executors; one call handles one document or record.
 from __future__ import annotations
 
 import json
+import re
+from json.decoder import scanstring
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -18,6 +20,9 @@ from pyspark.sql import types as T
 from feedworks.shipping import ship_by_value
 
 JSON_WHITE_SPACE = " \t\n\r"
+LONE_SURROGATES = re.compile("[\ud800-\udfff]")
+_NEXT = re.compile(r'[ \t\n\r]*+(?:([\[\]{},:"])|(true|false|null)|(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?))',
+                   re.ASCII)
 
 
 class _Number(str):
@@ -49,17 +54,94 @@ def parse_document(text: str | None):
         return False, None
     try:
         value, end = _decoder().raw_decode(text)
-    except (ValueError, RecursionError):
+    except RecursionError:
+        try:
+            value, end = _parse_deep(text)
+        except ValueError:
+            return False, None
+    except ValueError:
         return False, None
     return end == len(text), (value if end == len(text) else None)
 
 
+def _parse_deep(text: str):
+    """(value, end) of the JSON value that ``text`` starts with, nested to any depth.
+
+    ``state`` names what may come next: a value, a value or the end of an empty array, a key, a key or
+    the end of an empty object, or what follows a value.
+    """
+    stack: list = []  # open arrays and objects; an object is followed by the key of its open pair
+    at, state = 0, "value"
+    while True:
+        found = _NEXT.match(text, at)
+        if not found:
+            raise ValueError("not JSON")
+        mark, word, number = found.groups()
+        at = found.end()
+        if mark == '"':
+            value, at = scanstring(text, at, True)
+            if state in ("key", "first key"):
+                colon = _NEXT.match(text, at)
+                if not colon or colon[1] != ":":
+                    raise ValueError("not JSON")
+                stack.append(value)
+                at, state = colon.end(), "value"
+                continue
+        elif mark in ("[", "{") and state in ("value", "first value"):
+            stack.append(_Object() if mark == "{" else [])
+            state = "first key" if mark == "{" else "first value"
+            continue
+        elif mark == "," and state == "after":
+            state = "key" if isinstance(stack[-1], _Object) else "value"
+            continue
+        elif mark in ("]", "}") and state in ("after", "first key" if mark == "}" else "first value"):
+            value = stack.pop()
+            if isinstance(value, _Object) != (mark == "}"):
+                raise ValueError("not JSON")
+            state = "value"
+        elif mark:
+            raise ValueError("not JSON")
+        else:
+            value = _Number(number) if number else {"true": True, "false": False, "null": None}[word]
+        if state not in ("value", "first value"):
+            raise ValueError("not JSON")
+        if not stack:
+            return value, at
+        if isinstance(stack[-1], list):
+            stack[-1].append(value)
+        else:
+            key = stack.pop()
+            stack[-1].append((key, value))
+        state = "after"
+
+
 def compact(value) -> str:
     """Compact JSON text with keys in their original order and numbers as written."""
-    if isinstance(value, _Object):
-        return "{" + ",".join(_string(k) + ":" + compact(v) for k, v in value) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(compact(v) for v in value) + "]"
+    out: list[str] = []
+    rest: list = [(value,)]  # texts, and values still to be written, each in a tuple
+    while rest:
+        item = rest.pop()
+        if isinstance(item, str):
+            out.append(item)
+            continue
+        value, = item
+        if isinstance(value, _Object):
+            parts = ["{"]
+            for k, v in value:
+                parts += ["," if len(parts) > 1 else "", _string(k) + ":", (v,)]
+            rest += reversed([*parts, "}"])
+        elif isinstance(value, list):
+            parts = ["["]
+            for v in value:
+                parts += ["," if len(parts) > 1 else "", (v,)]
+            rest += reversed([*parts, "]"])
+        else:
+            out.append(_plain(value))
+    return "".join(out)
+
+
+def _plain(value) -> str:
+    """JSON text of a value that holds no others."""
     if isinstance(value, _Number):
         return str(value)
     if isinstance(value, str):
@@ -72,7 +154,13 @@ def compact(value) -> str:
 
 
 def _string(s: str) -> str:
-    return json.dumps(s, ensure_ascii=False)
+    """A JSON string; halves of surrogate pairs, which no text can hold, stay escaped."""
+    return LONE_SURROGATES.sub(lambda m: f"\\u{ord(m[0]):04x}", json.dumps(s, ensure_ascii=False))
+
+
+def storable(s: str) -> str:
+    """Text in which halves of surrogate pairs are replaced by the replacement character."""
+    return LONE_SURROGATES.sub("\ufffd", s)
 
 
 def scalar_text(value) -> str | None:
@@ -85,7 +173,7 @@ def scalar_text(value) -> str | None:
     if isinstance(value, _Number):
         return str(value)
     if isinstance(value, str):
-        return value
+        return storable(value)
     return "true" if value else "false"
 
 
@@ -115,7 +203,7 @@ def record_pairs(text: str | None):
     merged: dict[str, object] = {}
     for k, v in value:
         merged[k] = v
-    return [{"key": k, "value": scalar_text(v)} for k, v in merged.items()]
+    return [{"key": storable(k), "value": scalar_text(v)} for k, v in merged.items()]
 
 
 def envelope_records(text: str | None, keys: list[str]):

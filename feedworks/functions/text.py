@@ -97,7 +97,8 @@ _STROKE_LETTERS = {
     "Ø": "O", "ø": "o", "Ł": "L", "ł": "l", "Đ": "D", "đ": "d", "Ħ": "H", "ħ": "h",
     "Ŧ": "T", "ŧ": "t", "ı": "i", "Ŀ": "L", "ŀ": "l",
 }
-_MULTI_LETTER_FOLDS = {"ß": "ss", "ẞ": "SS", "æ": "ae", "Æ": "AE", "œ": "oe", "Œ": "OE"}
+_MULTI_LETTER_FOLDS = {"ß": "ss", "ẞ": "SS", "æ": "ae", "Æ": "AE", "œ": "oe", "Œ": "OE",
+                       "ǽ": "ae", "Ǽ": "AE", "ǣ": "ae", "Ǣ": "AE"}
 
 
 def _latin_fold_table() -> tuple[str, str]:
@@ -115,6 +116,7 @@ def _latin_fold_table() -> tuple[str, str]:
             dst.append(_STROKE_LETTERS[ch])
             continue
         base = unicodedata.normalize("NFD", ch)[0]
+        base = _STROKE_LETTERS.get(base, base)
         if base != ch and base.isascii() and base.isalpha():
             src.append(ch)
             dst.append(base)

@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedworks.functions.amounts import abs_above, is_negative, is_uncastable, numeric_text
+from feedworks.functions.amounts import (abs_above, is_negative, is_uncastable, numeric_text,
+                                         rounded_ratio)
 from feedworks.functions.dates import iso_date
 
 
@@ -33,11 +34,6 @@ def daily_profile(df: DataFrame, null_cols: list[str] = ()) -> DataFrame:
     return df.groupBy("_load_date").agg(*aggs)
 
 
-def _round_half_up(num: Column, den: Column, scale: int) -> Column:
-    q = F.try_divide(num.cast("decimal(38,6)"), den.cast("decimal(38,6)"))
-    return F.round(q, scale)
-
-
 def row_count_verdict(today: Column, baseline: Column, max_dev: int) -> tuple[Column, Column]:
     """(deviation, status) of the row-count rule."""
     deviation = F.when(baseline > 0,
@@ -63,7 +59,7 @@ def check_row_count(df: DataFrame, as_of: str | dt.date, days: int = 7,
          .alias("today"),
         F.sum(F.when(F.col("_load_date") < a, F.col("n_rows"))).alias("_sum"),
         F.count_if(F.col("_load_date") < a).alias("_days"))
-    baseline = F.coalesce(_round_half_up(F.col("_sum"), F.col("_days"), 0), F.lit(0)) \
+    baseline = F.coalesce(rounded_ratio(F.col("_sum"), F.col("_days"), 0), F.lit(0)) \
         .cast("bigint")
     out = agg.select(F.lit(table_name).alias("table_name"),
                      F.col("today").cast("bigint").alias("today"), baseline.alias("baseline"))
@@ -94,7 +90,7 @@ def row_count_history(df: DataFrame, start: str | dt.date, end: str | dt.date, d
     hist = s.select("day", "n",
                     F.sum(F.when(F.col("n") > 0, F.col("n"))).over(w).alias("_sum"),
                     F.count(F.when(F.col("n") > 0, 1)).over(w).alias("_days"))
-    baseline = F.coalesce(_round_half_up(F.col("_sum"), F.col("_days"), 0), F.lit(0)) \
+    baseline = F.coalesce(rounded_ratio(F.col("_sum"), F.col("_days"), 0), F.lit(0)) \
         .cast("bigint")
     out = hist.filter(F.col("day") >= _date(start)).select(
         F.lit(table_name).alias("table_name"), F.col("day").alias("check_date"),
@@ -127,8 +123,7 @@ def _null_rate_rows(agg: DataFrame, limits: dict[str, int], strict: bool, table_
     stack = "stack({n}, {items}) as (column_name, missing, limit_pct)".format(
         n=len(cols), items=", ".join(f"'{c}', miss_{c}, {int(limits[c])}" for c in cols))
     long = agg.selectExpr(*keep, "n_rows", stack)
-    pct = F.when(F.col("n_rows") > 0,
-                 _round_half_up(F.col("missing") * 100, F.col("n_rows"), 2))
+    pct = rounded_ratio(F.col("missing") * 100, F.col("n_rows"), 2)
     return long.select(F.lit(table_name).alias("table_name"), "column_name", *keep,
                        pct.cast("double").alias("null_pct"),
                        F.col("limit_pct").cast("int").alias("limit_pct"),

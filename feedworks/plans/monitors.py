@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedworks.functions.text import base_name
 from feedworks.operators import alerts
+from feedworks.session import shared_root
 from feedworks.specs import COOLDOWN_SECONDS
 
 
@@ -44,6 +45,9 @@ def log_monitor_alerts(events: DataFrame, state_dir: str | None = None,
 def _persist(kept: DataFrame, routed: DataFrame, state: DataFrame | None, state_dir: str | None,
              outbox_dir: str | None) -> DataFrame:
     spark = kept.sparkSession
+    if state_dir is not None:  # the alerts depend on the state that is about to be replaced
+        shared_root(spark)
+        kept, routed = kept.checkpoint(), routed.checkpoint()
     if outbox_dir is not None:
         routed.write.mode("append").parquet(outbox_dir)
     if state_dir is not None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedworks.functions.amounts import rounded_ratio
 from feedworks.operators import quality as q
 from feedworks.specs import (AMOUNT_OUTLIER_LIMIT, BUSINESS_RULES, KEY_COLUMNS,
                              NULL_RATE_RULES, WAREHOUSE_TABLES)
@@ -104,8 +105,7 @@ def quality_suite(tables: dict[str, DataFrame | None], as_of: str, spark: SparkS
             continue
         agg = today(name).agg(F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n"),
                               F.coalesce(F.sum(f"m_{col}"), F.lit(0)).alias("m"))
-        pct = F.when(F.col("n") > 0, F.round(F.try_divide(
-            (F.col("m") * 100).cast("decimal(38,6)"), F.col("n").cast("decimal(38,6)")), 2))
+        pct = rounded_ratio(F.col("m") * 100, F.col("n"), 2)
         nr = agg.select(pct.cast("double").alias("null_pct"),
                         q.null_rate_verdict(pct, F.col("n"), F.lit(limit), False).alias("status"))
         parts.append(_result(nr, f"null_rate:{name}.{col}", observed=F.col("null_pct"),
@@ -162,5 +162,7 @@ def run_quality_suite(tables: dict[str, DataFrame | None], as_of: str, run_id: s
                    .select(F.concat(F.lit("dq_"), F.col("run_id")).alias("alert_key"),
                            F.lit(as_of).cast("timestamp").alias("ts"), F.lit("CRITICAL").alias("severity"),
                            F.lit("quality suite failed").alias("message")))
-    alert.write.mode("append").parquet(f"{out_root.rstrip('/')}/alerts")
+    # One partition for each run's alert: a rerun replaces it.
+    (alert.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+          .partitionBy("alert_key").parquet(f"{out_root.rstrip('/')}/alerts"))
     return stored

@@ -15,11 +15,11 @@ from feedworks.operators.clean import clean_fields, drop_repeated_headers, repai
 from feedworks.operators.routing import route_expr
 from feedworks.operators.validate import declared_width, validate_csv_shape
 from feedworks.operators.warehouse import append_load, archive_inputs
-from feedworks.plans.loading import json_table_rows
+from feedworks.plans.loading import json_table_rows, write_audit
 from feedworks.functions.text import base_name, is_blank_row
 from feedworks.sources.delimited import bind_columns, records
 from feedworks.sources.json_docs import split_documents
-from feedworks.specs import (AMOUNT_COLUMNS, DATE_COLUMNS, DECLARED_WIDTHS, FEED_FORMATS,
+from feedworks.specs import (AMOUNT_COLUMNS, DATE_COLUMNS, DECLARED_WIDTHS,
                              PHONE_COLUMNS, TABLE_COLUMNS)
 
 
@@ -102,10 +102,8 @@ def retry_quarantine(spark: SparkSession, lines: DataFrame, docs: DataFrame, war
           .parquet(f"{work}/quarantine_after/lines"))
     (docs.join(reloaded, "file_path", "left_anti").write.mode("overwrite")
          .parquet(f"{work}/quarantine_after/docs"))
-    (result.select(F.lit(batch_id).alias("run_id"), F.lit("retry").alias("step"), "source_file",
-                   route_expr("source_file").alias("table_name"),
-                   F.col("outcome").alias("status"), "n_rows")
-           .write.mode("append").parquet(f"{work}/load_audit"))
+    write_audit(result.select("source_file", route_expr("source_file").alias("table_name"),
+                              F.col("outcome").alias("status"), "n_rows"), work, batch_id, "retry")
     for df in (fixed, split, ok, *cached):
         df.unpersist()
     return result

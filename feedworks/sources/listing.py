@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-DATED = r"^([^/]+/)(?:[\s\S]*/)?(\d{4})/(\d{2})/(\d{2})/[^/]+\z"
+DATED = r"(?:^|/)(\d{4}/\d{2}/\d{2})/"
 
 
 def zone_of_path(path) -> F.Column:
@@ -13,16 +13,15 @@ def zone_of_path(path) -> F.Column:
 
 
 def read_dated_drops(files: DataFrame, start: str, end: str, zone: str = "incoming") -> DataFrame:
-    """Files under ``<zone>/`` in a valid ``YYYY/MM/DD`` folder within [start, end], with that
+    """Files under ``<zone>/``, at any depth, in a valid ``YYYY/MM/DD`` folder within [start, end], with that
     date, plus files directly in the zone with a NULL date; ``.tmp`` files are left out."""
     p = F.col("path")
     in_zone = p.startswith(zone + "/") & ~p.endswith(".tmp")
     rest = F.expr(f"substring(path, {len(zone) + 2})")
-    dated = rest.rlike(r"^\d{4}/\d{2}/\d{2}/[^/]+\z")
-    drop_date = F.try_to_date(F.regexp_extract(rest, r"^(\d{4}/\d{2}/\d{2})/", 1), "yyyy/MM/dd")
+    drop_date = F.try_to_date(F.regexp_extract(rest, DATED, 1), "yyyy/MM/dd")
     direct = ~rest.contains("/")
     return (files.filter(in_zone)
-                 .select("path", F.when(dated, drop_date).alias("drop_date"), direct.alias("direct"))
+                 .select("path", drop_date.alias("drop_date"), direct.alias("direct"))
                  .filter(F.col("direct") | F.col("drop_date").between(F.to_date(F.lit(start)),
                                                                        F.to_date(F.lit(end))))
                  .select("path", "drop_date"))
