@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks.llm.inputs import stored, table
+from feedworks.llm.inputs import checkpointed, table
 
 SPACE = r"[\x20\x09-\x0D]+"
 # Characters of the normalised text that the sampled splitters see; the digest tells longer texts apart.
@@ -102,9 +102,9 @@ def mark_copies(docs: DataFrame, payload: list[str] | None = None) -> DataFrame:
     placed = (keyed.repartitionByRange(*order).sortWithinPartitions(*order)
               .select("row", "id", "digest", normalised("text").alias("text")))
     kind = placed.schema["row"].dataType.simpleString()
-    marked = stored(placed.mapInArrow(
+    marked = checkpointed(placed.mapInArrow(
         _runs, f"row {kind}, id long, digest string, head long, size long, lead boolean, edge boolean, "
-               "part int"), "exact-runs")
+               "part int"))
     # At most two runs of each partition touch an edge, so this table is always small.
     edges = (marked.filter("edge AND lead").groupBy("digest")
              .agg(F.min(F.struct(F.col("head").isNull().alias("none"), "head", "part")).alias("best"),
