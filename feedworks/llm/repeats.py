@@ -137,9 +137,9 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> Dat
     """Repeated strings of every document: ``id``, ``mark`` (a hash of id and text) and ``runs``.
 
     A run holds the first and last start, in bytes, of neighbouring repeated strings.  Documents without
-    repeats are left out.
+    repeats are left out.  ``docs`` has ``id``, ``mark``, ``text`` and ``row``; the last is not used, but with the
+    same columns here and where the runs are joined back, Spark shuffles the texts once for both.
     """
-    rows = docs.select("id", "mark", "text")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh3_64_intdigest
@@ -163,11 +163,16 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> Dat
                  pa.array(twice)],
                 ["id", "mark", "anchor", "context", "first", "n", "twice"])
 
-    places = stored(rows.mapInArrow(scan, "id long, mark long, anchor long, context long, first long, "
+    everywhere = stored(docs.select("id", "mark", "text").mapInArrow(scan, "id long, mark long, anchor long, context long, first long, "
                                           "n long, twice boolean"), "contexts")
+    # Most anchors occur once in a corpus, and cannot repeat anything.
+    shared_anchors = (everywhere.groupBy("anchor").agg(F.count("*").alias("n"), F.max("twice").alias("twice"))
+                      .filter("n > 1 OR twice").select("anchor"))
+    places = stored(everywhere.join(shared_anchors, "anchor", "left_semi"), "shared-contexts")
     # One row for each different context, with one of its places.
-    different = places.groupBy("anchor", "context").agg(
-        F.count("*").alias("copies"), F.max("twice").alias("twice"), F.min(F.struct("id", "mark", "first", "n")).alias("at"))
+    different = stored(places.groupBy("anchor", "context").agg(
+        F.count("*").alias("copies"), F.max("twice").alias("twice"), F.min(F.struct("id", "mark", "first", "n")).alias("at")),
+        "different-contexts")
     # A context that occurs once can share strings with others of its anchor, or repeat its own.
     mixed = (different.groupBy("anchor")
              .agg(F.count("*").alias("n"), F.max(F.when(F.col("copies") == 1, F.col("twice"))).alias("own"),
@@ -179,8 +184,13 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> Dat
                    .alias("wanted")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[tuple[int, int]] = set()  # repeated rows ask for the same parts
         for batch in batches:
-            for text, asked in zip(batch.column(0), batch.column(1)):
+            for key, text, asked in zip(zip(batch.column("id").to_pylist(), batch.column("mark").to_pylist()),
+                                        batch.column("text"), batch.column("wanted")):
+                if key in seen:
+                    continue
+                seen.add(key)
                 raw, asked = (text.as_py() or "").encode(), asked.as_py()
                 yield pa.RecordBatch.from_pydict(
                     {"anchor": [w["anchor"] for w in asked], "context": [w["context"] for w in asked],
@@ -189,6 +199,8 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> Dat
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in _whole_anchors(batches):
+            keys = np.stack([block.column(k).to_numpy() for k in (0, 1)])
+            block = block.filter(pa.array(np.r_[True, (keys[:, 1:] != keys[:, :-1]).any(0)]))
             owners = block.column(0).to_numpy().astype(np.int64).view(np.uint64)
             texts = block.column(3).to_pylist()
             sharing = np.flatnonzero(sharing_contexts(owners, texts, length, gram))
@@ -204,10 +216,10 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> Dat
                 ["anchor", "context", "runs"])
 
     runs_type = "runs array<struct<a: long, b: long>>"
-    shared = (rows.join(wanted.hint("shuffle_hash"), ["id", "mark"]).dropDuplicates(["id", "mark"])
-              .select("text", "wanted")
+    shared = (docs.join(wanted.hint("shuffle_hash"), ["id", "mark"])
+              .select("id", "mark", "row", "text", "wanted")
               .mapInArrow(cut, "anchor long, context long, copies long, part binary")
-              .repartition("anchor").sortWithinPartitions("anchor")
+              .repartition("anchor").sortWithinPartitions("anchor", "context")
               .mapInArrow(compare, f"anchor long, context long, {runs_type}"))
     copied = different.filter("copies > 1").select(
         "anchor", "context", F.array(F.struct(F.lit(0).cast("long").alias("a"),
