@@ -1,8 +1,8 @@
 """Backfill: replace the loaded rows of a load-date range from archived inputs.
 
 Each archived file carries its load date in its name (``<prefix>YYYYMMDD...``).  Its lines are
-repaired, cleaned and staged first; only then are the target dates dropped and the staged rows
-appended, keeping each file's own date as ``_load_date``.  Dates without archived input are
+repaired, cleaned and staged first, then appended with each file's own date as ``_load_date``; only
+then are the rows that the target dates held before dropped.  Dates without archived input are
 never dropped, and a rerun stages and replaces the same rows again, so repeated runs leave the
 same tables.
 """
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from feedworks.functions.text import base_name
 from feedworks.operators.clean import clean_fields, repair_feed
-from feedworks.operators.warehouse import append_load, table_path
+from feedworks.operators.warehouse import (append_load, drop_files, loaded_with_files, path_exists,
+                                            table_path)
 from feedworks.plans.loading import run_concurrently
 from feedworks.specs import (AMOUNT_COLUMNS, BACKFILL_SOURCES, DATE_COLUMNS, PHONE_COLUMNS,
                              TABLE_COLUMNS, TABLE_WIDTHS)
@@ -68,8 +69,6 @@ def backfill(spark: SparkSession, lines: DataFrame, warehouse: str, work: str, s
     if table_filter:
         tables = [t for t in tables if table_filter in t or table_filter in names.get(t, t)]
     files = files.filter(F.col("table_name").isin(tables)).persist()
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     reports: dict[str, DataFrame] = {}
 
     def replace_table(table: str) -> None:
@@ -81,25 +80,24 @@ def backfill(spark: SparkSession, lines: DataFrame, warehouse: str, work: str, s
                  .select("load_date").distinct().collect()]
         if not dates:
             return
-        path = table_path(warehouse, table)
-        hp = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hp.getFileSystem(conf)
         date_lits = [F.lit(str(d)).cast("date") for d in dates]
-        existed = fs.exists(hp)
+        existed = path_exists(spark, table_path(warehouse, table))
+        held = f"{work}/deleted/{table}"
         if existed:
-            before = (spark.read.parquet(path).filter(F.col("_load_date").isin(date_lits))
-                      .groupBy("_load_date").agg(F.count("*").alias("rows_deleted")))
-            before.write.mode("overwrite").parquet(f"{work}/deleted/{table}")
+            (loaded_with_files(spark, warehouse, table).filter(F.col("_load_date").isin(date_lits))
+             .groupBy("_load_date", "_file").agg(F.count("*").alias("n"))
+             .write.mode("overwrite").parquet(held))
         staged_df = spark.read.parquet(staged)
-        for d in dates:
-            fs.delete(jvm.org.apache.hadoop.fs.Path(f"{path}/_load_date={d}"), True)
         append_load(staged_df, warehouse, table)
+        if existed:
+            drop_files(spark.read.parquet(held), warehouse, table)
         loaded = staged_df.groupBy("_load_date").agg(F.count("*").alias("rows_loaded"))
         dates_df = files.filter(F.col("table_name") == table).select(
             F.col("load_date").alias("_load_date")).distinct()
         rep = dates_df.join(loaded, "_load_date", "left")
         if existed:
-            rep = rep.join(spark.read.parquet(f"{work}/deleted/{table}"), "_load_date", "left")
+            before = spark.read.parquet(held).groupBy("_load_date").agg(F.sum("n").alias("rows_deleted"))
+            rep = rep.join(before, "_load_date", "left")
         else:
             rep = rep.withColumn("rows_deleted", F.lit(0))
         reports[table] = rep.select(F.lit(names.get(table, table)).alias("table_name"),
@@ -109,7 +107,7 @@ def backfill(spark: SparkSession, lines: DataFrame, warehouse: str, work: str, s
                                     F.coalesce("rows_loaded", F.lit(0)).cast("bigint")
                                     .alias("rows_loaded"))
 
-    # Tables are independent: each is staged, cleared and reloaded as its own concurrent job.
+    # Tables are independent: each is staged and replaced as its own concurrent job.
     run_concurrently([lambda t=t: replace_table(t) for t in tables])
     reports = [reports[t] for t in tables if t in reports]
     files.unpersist()

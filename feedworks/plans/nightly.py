@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks.operators.warehouse import table_path
+from feedworks.operators.warehouse import path_exists, read_loaded, table_path
 from feedworks.plans.loading import load_files, write_audit
 from feedworks.plans.quality_suite import run_quality_suite
 from feedworks.specs import WAREHOUSE_TABLES
@@ -14,14 +14,8 @@ from feedworks.specs import WAREHOUSE_TABLES
 
 def warehouse_tables(spark: SparkSession, warehouse: str) -> dict[str, DataFrame | None]:
     """The six tables of a warehouse folder; a table never written maps to None."""
-    out: dict[str, DataFrame | None] = {}
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for t in WAREHOUSE_TABLES:
-        path = jvm.org.apache.hadoop.fs.Path(table_path(warehouse, t))
-        exists = path.getFileSystem(conf).exists(path)
-        out[t] = spark.read.parquet(table_path(warehouse, t)) if exists else None
-    return out
+    return {t: read_loaded(spark, warehouse, t) if path_exists(spark, table_path(warehouse, t)) else None
+            for t in WAREHOUSE_TABLES}
 
 
 def nightly_run(spark: SparkSession, lines: DataFrame, docs: DataFrame, warehouse: str,

@@ -12,8 +12,12 @@ from feedworks.functions import csv, jsontext
 from feedworks.functions.amounts import rounded_ratio
 from feedworks.functions.text import transliterate_ascii
 from feedworks.operators import warehouse
+from feedworks.plans.loading import load_files
 from feedworks.sources.json_docs import split_documents
 from feedworks.sources.listing import read_dated_drops
+from feedworks.specs import TABLE_COLUMNS
+
+CUSTOMERS = "raw_ingest.customer_data"
 
 
 def test_quoted_fields_of_any_length_are_split(spark):
@@ -83,3 +87,27 @@ def test_dated_folders_count_at_any_depth(spark):
 def test_accented_stroke_letters_fold(spark):
     row = spark.createDataFrame([("ǿǽǾ",)], "t string").select(transliterate_ascii("t")).first()
     assert row[0] == "oaeO"
+
+
+def test_replayed_batch_leaves_nothing_of_the_first_run(spark, tmp_dir):
+    """Two made-up customer files; in the replay one has become empty and the other one ragged."""
+    schema = "file_path string, line_no long, line string"
+    header = ",".join(TABLE_COLUMNS[CUSTOMERS])
+    row = ",".join("1" * len(TABLE_COLUMNS[CUSTOMERS]))
+    docs = spark.createDataFrame([], "file_path string, doc string")
+
+    def load(batch_id, *files):
+        lines = [(f"incoming/customer_update_{k}.csv", n, t) for k, f in enumerate(files) for n, t in enumerate(f, 1)]
+        out = load_files(spark, spark.createDataFrame(lines, schema), docs, f"{tmp_dir}/wh", f"{tmp_dir}/work",
+                         "2024-01-01", batch_id)
+        return sorted(r["status"] for r in out.collect())
+
+    assert load("B0", [header, row]) == ["LOADED"]
+    assert load("B1", [header, row], [header, row, row]) == ["LOADED", "LOADED"]
+    assert warehouse.read_loaded(spark, f"{tmp_dir}/wh", CUSTOMERS).count() == 4
+    assert load("B1", [header], [header, row + ",1"]) == ["EMPTY", "RAGGED"]
+    assert warehouse.read_loaded(spark, f"{tmp_dir}/wh", CUSTOMERS).count() == 1
+    assert load("B1", [header], [header, row]) == ["EMPTY", "LOADED"]
+    assert warehouse.read_loaded(spark, f"{tmp_dir}/wh", CUSTOMERS).count() == 2
+    kept = spark.read.parquet(f"{tmp_dir}/work/quarantine/lines")
+    assert {r["status"] for r in kept.filter("_batch_id = 'B1'").collect()} == {"EMPTY"}
