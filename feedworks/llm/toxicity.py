@@ -1,20 +1,18 @@
 """Toxicity scores from the nearest labelled examples.
 
-Terms are words and the starts of words.  From a bounded sample of labelled documents those terms are chosen
-that are clearly more common in toxic ones; their document frequencies are counted over the whole corpus.
-Each document is compared with the examples by exact TF-IDF cosine over these terms.  The inverted index
-keeps, for every term and block of examples, the highest weight in the block.  The block that could reach the
-highest similarity is searched first, and the others only if one of them can still hold a nearer example.  The
-nearest examples vote, nearer ones with more weight, and are returned as evidence.
+Terms are words and the starts of words.  All terms of a bounded sample of labelled documents span the vector
+space; their document frequencies are counted over the whole corpus.  Each document is compared with every
+example by exact TF-IDF cosine: terms that many examples share by a matrix product, all others through an
+inverted index.  The nearest examples vote, nearer ones with more weight, and are returned as evidence.
 """
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,74 +24,82 @@ from feedworks.llm.inputs import checkpointed, table
 WORD = re.compile(r"[^\W_]+")
 PREFIXES = (3, 5, 7)
 MAX_EXAMPLES = 6000  # of each label; more labelled rows are not used
-MAX_TERMS = 5000
-MIN_Z = 4.5  # how many standard errors more common a term must be in toxic examples
 NEIGHBOURS = 15
-BLOCK = 512
+SHARED = 0.08  # terms in a larger share of the examples are compared by matrix product
+TOGETHER = 128  # texts compared at once
+CHUNK = 1 << 16  # terms whose frequencies travel in one row
 PRIOR_VOTES = 0.2
-OTHER_WORD = 2.0  # weight of each word without a chosen term in a vector's length
 THRESHOLD = 0.3
 
+Vector = tuple[np.ndarray, np.ndarray]
+
 
 def terms_of(word: str) -> list[str]:
     """The word and its starts; a star marks a start."""
     return [word, *(word[:n] + "*" for n in PREFIXES if len(word) >= n)]
 
 
+class KnownWords(dict):
+    """Numbers of each word's terms, looked up once."""
+
+    def __init__(self, numbers: dict[str, int]):
+        super().__init__()
+        self.numbers = numbers
+
+    def __missing__(self, word: str) -> tuple[int, ...]:
+        hits = tuple(self.numbers[t] for t in terms_of(word) if t in self.numbers)
+        if len(word) < 40:
+            self[word] = hits
+        return hits
+
+
 @dataclass
 class Vocabulary:
-    """Numbers and inverse document frequencies of the chosen terms."""
+    """Numbers and inverse document frequencies of the examples' terms."""
 
     numbers: dict[str, int]
     idf: np.ndarray | None = None
 
     def __post_init__(self):
-        self._known: dict[str, tuple[int, ...]] = {}
-
-    def __getstate__(self):
-        return {"numbers": self.numbers, "idf": self.idf, "_known": {}}
-
-    def counts(self, text: str | None) -> Counter:
-        """How often each chosen term stands in the text, and under -1 the number of different words."""
-        words = WORD.findall((text or "").lower())
-        known, numbers = self._known, self.numbers
-        if len(known) > 500_000:
-            known.clear()
-        different = set(words)
-        found: Counter = Counter()
-        matched = {}
-        for word in different:
-            hits = known.get(word)
-            if hits is None:
-                hits = tuple(numbers[t] for t in terms_of(word) if t in numbers)
-                if len(word) < 40:
-                    known[word] = hits
-            if hits:
-                matched[word] = hits
-        for word in filter(matched.__contains__, words if matched else ()):
-            for t in matched[word]:
-                found[t] += 1
-        if found:
-            found[-1] = len(different)
-        return found
-
-    def vector(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
-        """Term numbers and TF-IDF weights, divided by the length of the whole text's vector."""
-        own = {t: n for t, n in counts.items() if t >= 0}
-        terms = np.fromiter(own, np.int64, len(own))
-        weights = (1 + np.log(np.fromiter(own.values(), float, len(own)))) * self.idf[terms]
-        return terms, weights / math.sqrt(weights @ weights + OTHER_WORD ** 2 * counts[-1])
+        self._known = KnownWords(self.numbers)
+
+    def __reduce__(self):
+        return Vocabulary, (self.numbers, self.idf)
+
+    def learn(self, text: str | None) -> None:
+        """Give numbers to the terms of the text that have none yet."""
+        for word in set(WORD.findall((text or "").lower())):
+            for term in terms_of(word):
+                self.numbers.setdefault(term, len(self.numbers))
+
+    def counts(self, text: str | None) -> Vector:
+        """Numbers of the known terms in the text, in order, and how often each stands there."""
+        if len(self._known) > 500_000:
+            self._known.clear()
+        words = Counter(WORD.findall((text or "").lower()))
+        hits = list(map(self._known.__getitem__, words))
+        terms = np.array(list(chain.from_iterable(hits)), np.int64)
+        times = np.repeat(np.array(list(words.values()), np.int64), np.array(list(map(len, hits)), np.int64))
+        both = np.sort(terms << 32 | times)
+        terms = both >> 32
+        first = np.flatnonzero(np.diff(terms, prepend=-1))
+        times = np.add.reduceat(both & 0xFFFFFFFF, first) if len(first) else times
+        return terms[first].astype(np.int32), times.astype(np.int32)
+
+    def vector(self, terms: np.ndarray, counts: np.ndarray) -> Vector:
+        """Term numbers and TF-IDF weights of a vector of length 1."""
+        weights = (1 + np.log(counts)) * self.idf[terms]
+        return terms, (weights / np.sqrt(weights @ weights)).astype(np.float32)
 
 
 class ExampleIndex:
-    """Block-max inverted index over the labelled examples."""
+    """The labelled examples by their terms."""
 
-    def __init__(self, vocabulary: Vocabulary, examples: list[tuple[int, int, float, Counter]]):
-        """``examples``: id, label, weight of the vote, term counts."""
+    def __init__(self, vocabulary: Vocabulary, examples: list[tuple[int, int, float, Vector]]):
+        """``examples``: id, label, weight of the vote, numbers and counts of the terms."""
         self.vocabulary = vocabulary
-        empty = [e for e in examples if not e[3]]
-        # Similar examples share blocks, so that few blocks can reach a high similarity.
-        full = sorted((e for e in examples if e[3]), key=lambda e: (sorted(e[3])[:8], e[0]))
+        full = [e for e in examples if len(e[3][0])]
+        empty = [e for e in examples if not len(e[3][0])]
         self.ids = np.array([e[0] for e in full], np.int64)
         self.labels = np.array([e[1] for e in full], float)
         self.votes = np.array([e[2] for e in full], float)
@@ -101,54 +107,52 @@ class ExampleIndex:
         self.base = sum(e[2] for e in examples if e[1]) / total if total else 0.0
         self.without = ((sum(e[2] for e in empty if e[1]) + self.base)
                         / (sum(e[2] for e in empty) + 1))
-        self.blocks = -(-len(full) // BLOCK)
-        postings: dict[int, list[tuple[int, float]]] = {}
-        vectors = [vocabulary.vector(e[3]) for e in full]
-        for k, vector in enumerate(vectors):
-            for t, w in zip(*vector):
-                postings.setdefault(int(t), []).append((k, w))
-        self.postings = {}
-        self.highest = np.zeros((len(vocabulary.numbers), self.blocks), np.float64)
-        for t, entries in postings.items():
-            places = np.array([k for k, _ in entries])
-            weights = np.array([w for _, w in entries])
-            np.maximum.at(self.highest[t], places // BLOCK, weights)
-            self.postings[t] = (places, weights, np.searchsorted(places // BLOCK,
-                                                                 np.arange(self.blocks + 1)))
+        vectors = [vocabulary.vector(*e[3]) for e in full]
+        terms = np.concatenate([np.zeros(0, np.int32), *(t for t, _ in vectors)])
+        weights = np.concatenate([np.zeros(0, np.float32), *(w for _, w in vectors)])
+        places = np.repeat(np.arange(len(full), dtype=np.int32), [len(t) for t, _ in vectors])
+        size = np.bincount(terms, minlength=len(vocabulary.numbers))
+        shared = size > SHARED * len(full)
+        self.column = np.where(shared, np.cumsum(shared) - 1, -1)
+        self.matrix = np.zeros((int(shared.sum()), len(full)), np.float32)
+        often = shared[terms]
+        self.matrix[self.column[terms[often]], places[often]] = weights[often]
+        places, weights = places[~often], weights[~often]
+        order = np.argsort(terms[~often], kind="stable")
+        self.places, self.weights = places[order], weights[order]
+        self.size = np.where(shared, 0, size)
+        self.start = np.cumsum(self.size) - self.size
         self._calibrate(vectors)
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS,
-                leave_out: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the ``k`` nearest examples, nearest first.
-
-        Of examples that are equally near, those count that lie in the blocks seen first.
+    def cosines(self, vectors: list[Vector]) -> np.ndarray:
+        """Cosine of each vector (row) with each example (column)."""
+        common = np.zeros((len(vectors), len(self.matrix)), np.float32)
+        for row, (terms, weights) in zip(common, vectors):
+            column = self.column[terms]
+            row[column[column >= 0]] = weights[column >= 0]
+        near = common @ self.matrix
+        for row, (terms, weights) in zip(near, vectors):
+            size = self.size[terms]
+            ends = np.cumsum(size)
+            at = np.arange(size.sum()) + np.repeat(self.start[terms] - ends + size, size)
+            row += np.bincount(self.places[at], self.weights[at] * np.repeat(weights, size), len(row))
+        return near
+
+    def nearest(self, vectors: list[Vector], own: np.ndarray | None = None) -> Iterator[Vector]:
+        """Places and cosines of the examples nearest to each vector, nearest first.
+
+        ``own`` has the place of an example to leave out for each vector.
         """
-        reach = weights @ self.highest[terms]
-        best = int(reach.argmax())
-        near = self._cosines(terms, weights, best, leave_out)
-        kth = np.partition(near, -k)[-k] if len(near) > k else 0.0
-        reach[best] = 0
-        if reach.max() > kth:  # other blocks can hold nearer examples
-            near = self._cosines(terms, weights, None, leave_out)
-            best = 0
-        places = np.flatnonzero(near)
-        places = places[np.argsort(-near[places], kind="stable")[:k]]
-        return places + best * BLOCK, near[places]
-
-    def _cosines(self, terms: np.ndarray, weights: np.ndarray, block: int | None,
-                 leave_out: int) -> np.ndarray:
-        """Cosines with the examples of one block, or with all."""
-        start, size = (0, len(self.ids)) if block is None else (block * BLOCK, BLOCK)
-        sums = np.zeros(size)
-        for t, w in zip(terms.tolist(), weights.tolist()):
-            if t in self.postings:
-                at, own, starts = self.postings[t]
-                if block is not None:
-                    at, own = (x[starts[block]:starts[block + 1]] for x in (at, own))
-                sums[at - start] += w * own
-        if start <= leave_out < start + size:
-            sums[leave_out - start] = 0
-        return sums
+        for k in range(0, len(vectors), TOGETHER):
+            near = self.cosines(vectors[k:k + TOGETHER])
+            if own is not None:
+                near[np.arange(len(near)), own[k:k + TOGETHER]] = 0
+            last = max(near.shape[1] - NEIGHBOURS, 0)
+            least = np.partition(near, last, axis=1)[:, last] if near.size else np.zeros(len(near))
+            for row, low in zip(near, least):
+                places = np.flatnonzero((row >= low) & (row > 0))
+                places = places[np.argsort(-row[places], kind="stable")[:NEIGHBOURS]]
+                yield places, row[places]
 
     def vote(self, places: np.ndarray, near: np.ndarray) -> float:
         """Share of the votes for toxic, before calibration."""
@@ -156,9 +160,9 @@ class ExampleIndex:
         return float((votes @ self.labels[places] + PRIOR_VOTES * self.base)
                      / (votes.sum() + PRIOR_VOTES))
 
-    def _calibrate(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> None:
+    def _calibrate(self, vectors: list[Vector]) -> None:
         """Map votes to shares of toxic examples, by monotone regression over votes without oneself."""
-        raw = np.array([self.vote(*self.nearest(*v, leave_out=k)) for k, v in enumerate(vectors)])
+        raw = np.array([self.vote(*n) for n in self.nearest(vectors, np.arange(len(vectors)))])
         steps: list[list[float]] = []  # toxic votes, votes, sum of raw votes
         for k in np.argsort(raw, kind="stable"):
             w = self.votes[k]
@@ -169,14 +173,14 @@ class ExampleIndex:
         self.raw = np.array([s[2] / s[1] for s in steps])
         self.share = np.array([(s[0] + self.base) / (s[1] + 1) for s in steps])
 
-    def score(self, text: str | None) -> tuple[float, np.ndarray, np.ndarray]:
-        """Probability that the text is toxic, with the examples that say so and their cosines."""
-        counts = self.vocabulary.counts(text)
-        places, near = (self.nearest(*self.vocabulary.vector(counts)) if counts
-                        else (np.zeros(0, np.int64), np.zeros(0)))
-        if not len(near):
-            return self.without, places, near
-        return float(np.interp(self.vote(places, near), self.raw, self.share)), places, near
+    def score(self, texts: list[str | None]) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
+        """Probability that each text is toxic, with the examples that say so and their cosines."""
+        counts = [self.vocabulary.counts(text) for text in texts]
+        found = self.nearest([self.vocabulary.vector(*c) for c in counts if len(c[0])])
+        for terms, _ in counts:
+            places, near = next(found) if len(terms) else (np.zeros(0, np.int64), np.zeros(0))
+            yield (float(np.interp(self.vote(places, near), self.raw, self.share)) if len(near)
+                   else self.without), places, near
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -184,53 +188,34 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def choose_terms(examples: DataFrame, sizes: dict[int, int]) -> list[str]:
-    """Terms of ``examples`` (``toxic``, ``text``) that are clearly more common where the label is 1.
-
-    ``sizes`` has the number of examples of each label.
-    """
-    n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
-    if not n_toxic or not n_clean:
-        return []
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                words = set(WORD.findall((text.as_py() or "").lower()))
-                terms = list({t for w in words for t in terms_of(w)})
-                yield pa.RecordBatch.from_pydict({"term": pa.array(terms, pa.string()),
-                                                  "toxic": pa.array([toxic] * len(terms), pa.int32())})
-
-    counts = (examples.select("toxic", "text").mapInArrow(run, "term string, toxic int")
-              .groupBy("term").agg(F.sum("toxic").alias("a"), F.count("*").alias("n")))
-    total = n_toxic + n_clean
-    share = F.col("n") / total
-    error = F.sqrt(share * (1 - share) * (1 / n_toxic + 1 / n_clean))
-    z = (F.col("a") / n_toxic - (F.col("n") - F.col("a")) / n_clean) / error
-    rows = (counts.filter(f"a > 1 AND n < {total}").withColumn("z", z)
-            .filter(F.col("z") >= min(MIN_Z, math.sqrt(total) / 5))
-            .orderBy(F.desc("z"), "term").limit(MAX_TERMS).collect())
-    return [r["term"] for r in rows]
-
-
 def inverse_frequencies(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """Inverse document frequency of each chosen term over all of ``docs``."""
+    """Inverse document frequency of each term of the vocabulary over all of ``docs``."""
     size = len(vocabulary.numbers)
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def rows(seen: np.ndarray) -> pa.RecordBatch:
+        parts = [seen[k:k + CHUNK].tobytes() for k in range(0, len(seen), CHUNK)]
+        return pa.RecordBatch.from_pydict({"part": pa.array(range(len(parts)), pa.int32()), "seen": parts})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(size + 1, np.int64)
         for batch in batches:
             seen[size] += batch.num_rows
             for text in batch.column(0):
-                seen[[t for t in vocabulary.counts(text.as_py()) if t >= 0]] += 1
-        terms = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_pydict({"term": terms, "n": seen[terms]})
+                seen[shared.value.counts(text.as_py())[0]] += 1
+        if seen[size]:
+            yield rows(seen)
+
+    def add(group: pa.Table) -> pa.Table:
+        seen = sum(np.frombuffer(x.as_py(), np.int64) for x in group["seen"])
+        return pa.table({"part": group["part"][:1], "seen": [seen.tobytes()]})
 
-    rows = (docs.select("text").mapInArrow(run, "term long, n long").groupBy("term")
-            .agg(F.sum("n").alias("n")).collect())  # at most one row for each chosen term
+    kind = "part int, seen binary"
+    found = docs.select("text").mapInArrow(run, kind).groupBy("part").applyInArrow(add, kind).collect()
     seen = np.zeros(size + 1)
-    for r in rows:
-        seen[r["term"]] = r["n"]
+    for r in found:
+        own = np.frombuffer(r["seen"], np.int64)
+        seen[r["part"] * CHUNK:][:len(own)] = own
     return np.log((1 + seen[size]) / (1 + seen[:size])) + 1
 
 
@@ -248,32 +233,21 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) ->
               .limit(max_examples) for y in (0, 1)]
     sample = F.broadcast(chosen[0].unionByName(chosen[1]))  # two numbers for each of a bounded set
     examples = checkpointed(docs.select(F.col("doc_id").cast("long"), "text").join(sample, "doc_id"))
-    sizes = {r["toxic"]: r["count"] for r in examples.groupBy("toxic").count().collect()}
-    terms = choose_terms(examples, sizes)
-    vocabulary = Vocabulary({t: k for k, t in enumerate(terms)})
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = [vocabulary.counts(x.as_py()) for x in batch.column(2)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1),
-                 pa.array([list(c) for c in counts], pa.list_(pa.int64())),
-                 pa.array([list(c.values()) for c in counts], pa.list_(pa.int64()))],
-                ["doc_id", "toxic", "terms", "counts"])
-
-    rows = (examples.select("doc_id", "toxic", "text")
-            .mapInArrow(run, "doc_id long, toxic int, terms array<long>, counts array<long>")
-            .orderBy("doc_id").collect())
+    vocabulary, rows = Vocabulary({}), []
+    for r in examples.orderBy("doc_id", "text").toLocalIterator():
+        vocabulary.learn(r["text"])
+        rows.append((r["doc_id"], r["toxic"], vocabulary.counts(r["text"])))
+    sizes = Counter(toxic for _, toxic, _ in rows)
     vocabulary.idf = inverse_frequencies(docs, vocabulary)
-    return ExampleIndex(vocabulary, [(r["doc_id"], r["toxic"], totals[r["toxic"]] / sizes[r["toxic"]],
-                                      Counter(dict(zip(r["terms"], r["counts"])))) for r in rows])
+    return ExampleIndex(vocabulary, [(doc_id, toxic, totals[toxic] / sizes[toxic], counts)
+                                     for doc_id, toxic, counts in rows])
 
 
 def score_texts(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     """``docs`` as a struct ``row`` with ``score`` and ``evidence``, the nearest examples and their cosines.
 
-    Every row is scored.  A text without any chosen term, such as a null or empty one, gets the share of
-    toxic examples without one and no evidence.
+    Every row is scored.  A text without any term of the examples, such as a null or empty one, gets the
+    share of toxic examples without terms and no evidence.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
@@ -286,8 +260,7 @@ def score_texts(docs: DataFrame, index: ExampleIndex) -> DataFrame:
         index = shared.value
         for batch in batches:
             scores, near = [], []
-            for text in batch.column(1):
-                score, places, cosines = index.score(text.as_py())
+            for score, places, cosines in index.score(batch.column(1).to_pylist()):
                 scores.append(score)
                 near.append([{"doc_id": int(index.ids[k]), "toxic": int(index.labels[k]),
                               "similarity": float(c)} for k, c in zip(places, cosines)])

@@ -218,6 +218,17 @@ def test_toxicity_on_held_out_documents(spark):
     assert toxicity.score_texts(docs, none).filter("score > 0").count() == 0
 
 
+def test_toxicity_finds_copies_of_examples_with_rare_words_only(spark):
+    """Made-up texts; every word of the toxic ones stands in one example only."""
+    ids = [k for k in range(100) if zlib.crc32(str(k).encode()) % 4 != 2]
+    texts = {k: " ".join(f"{chr(97 + k % 26)}{k}x{j}" for j in range(20)) for k in ids}
+    docs = spark.createDataFrame([*texts.items(), (1000, texts[ids[0]])], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k < 30)) for k in ids], "doc_id long, toxic int")
+    copy = toxicity.score_texts(docs, toxicity.fit(docs, labels)).filter("row.doc_id = 1000").first()
+    nearest = copy["evidence"][0]
+    assert (nearest["doc_id"], nearest["toxic"]) == (ids[0], 1) and nearest["similarity"] > 0.9999
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], DOCS)
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
