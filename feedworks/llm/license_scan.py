@@ -1,8 +1,9 @@
 """License scan: which documents are the whole text of a known license.
 
 Texts are brought to one canonical form and looked up by its digest.  The form ignores case,
-punctuation, white space, title lines, copyright lines and spellings that mean the same, so a license is
-found however it was wrapped, quoted or signed.  Everything is Spark's own column functions.
+punctuation, white space, title lines, copyright lines, the publisher's changing address and spellings that mean
+the same, so a license is found however it was wrapped, quoted or signed, and with or without the advice on its
+use that follows the terms.  Everything is Spark's own column functions.
 """
 
 from __future__ import annotations
@@ -27,19 +28,26 @@ SPELLINGS = {
     "per cent": "percent", "programme": "program", "sub license": "sublicense", "whilst": "while",
     "willful": "wilful",
 }
+# Where the Free Software Foundation has had its office; its licenses name the address of their year.
+ADDRESS = (r"\b(?:51 franklin st(?:reet)?|59 temple place|675 mass ave) (?:fifth floor |suite 330 )?"
+           r"(?:boston|cambridge) ma \d{5}(?: \d{4})?(?: usa)?\b ?")
+AFTER_TERMS = r"(?s)(END OF TERMS AND CONDITIONS).*"
 
 
 def canonical(text: Column) -> Column:
     """The wording of a text in canonical form; null counts as empty."""
     plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), NOTICE_LINES, " ")
-    words = F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "))
+    words = F.trim(F.regexp_replace(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "), ADDRESS, ""))
     for spelling, same in SPELLINGS.items():
         words = F.replace(words, F.lit(spelling), F.lit(same))
     return words
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """The license texts that come with the library: ``license_id`` (SPDX) and ``text``."""
+    """The license texts that come with the library: ``license_id`` (SPDX) and ``text``.
+
+    The GNU licenses have ids without "only" or "or-later", which their texts do not tell apart.
+    """
     files = sorted(resources.files("feedworks.llm").joinpath("licenses").iterdir(),
                    key=lambda f: f.name)
     rows = [F.struct(F.lit(f.name.removesuffix(".txt")).alias("license_id"),
@@ -55,7 +63,9 @@ def find_licenses(docs: DataFrame, licenses: DataFrame) -> DataFrame:
     and one without wording is never found.  Null and empty documents have the digest of nothing and no
     license; repeated rows and null ids are kept.
     """
-    known = (licenses.select("license_id", canonical(F.col("text")).alias("wording"))
+    forms = F.explode(F.array("text", F.regexp_replace("text", AFTER_TERMS, "$1")))
+    known = (licenses.select("license_id", forms.alias("text"))
+             .select("license_id", canonical(F.col("text")).alias("wording"))
              .filter("wording <> ''").groupBy(F.sha2("wording", 256).alias("text_digest"))
              .agg(F.min("license_id").alias("license_id")))
     rows = docs.select("doc_id", F.sha2(canonical(F.col("text")), 256).alias("text_digest"))

@@ -194,6 +194,20 @@ def test_licenses_are_found_in_other_dress(spark):
     assert len(got) == 12 and found == {10: "MIT", 11: "Apache-2.0"}
 
 
+def test_every_known_license_is_found_and_copyleft_is_known(spark):
+    known = license_scan.known_licenses(spark)
+    texts = {r["license_id"]: r["text"] for r in known.collect()}
+    older = texts["GPL-2.0"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301",
+                                     "59 Temple Place, Suite 330, Boston, MA  02111-1307")
+    end = "END OF TERMS AND CONDITIONS"
+    more = [("GPL-2.0", older), *((k, texts[k].split(end)[0] + end) for k in ("GPL-3.0", "LGPL-2.1", "Apache-2.0"))]
+    assert older != texts["GPL-2.0"] and {"LGPL-3.0", "MPL-2.0", "GFDL-1.3"} < set(texts)
+    rows = [*texts.items(), *((k, t.upper()) for k, t in texts.items()), *more]
+    docs = spark.createDataFrame([(k, t) for k, (_, t) in enumerate(rows)], "doc_id long, text string")
+    got = {r["doc_id"]: r["license_id"] for r in license_scan.find_licenses(docs, known).collect()}
+    assert [got[k] for k in range(len(rows))] == [name for name, _ in rows]
+
+
 def test_toxicity_on_held_out_documents(spark):
     """Made-up texts; three invented words stand for toxic ones."""
     rng = random.Random(6)
