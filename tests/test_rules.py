@@ -184,6 +184,15 @@ def test_snapshot_round_trip_and_checksum(spark, tmp_dir):
     assert os.path.isdir(f"{tmp_dir}/wh/a")
 
 
+def test_named_snapshot_is_chosen_however_old(spark):
+    t = dt.datetime(2024, 3, 31)
+    rows = [(f"snapshots/full_{k:02}", "snapshots", t - dt.timedelta(days=k), 1) for k in range(30)]
+    listing = spark.createDataFrame(rows, "path string, zone string, modified_at timestamp, size_bytes bigint")
+    for which, n, rank in [("full_25", 21, 26), ("snapshots/full_03", 20, 4), ("full_99", 20, 1), (None, 20, 1)]:
+        got = warehouse.snapshot_ranking(listing, which=which).collect()
+        assert len(got) == n and [r["rank"] for r in got if r["chosen"]] == [rank]
+
+
 def test_retention_whole_days(spark):
     as_of = "2024-04-01 00:00:00"
     t = dt.datetime(2024, 4, 1)
