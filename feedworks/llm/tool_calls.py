@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedworks.llm.inputs import checkpointed
@@ -93,11 +93,23 @@ def steps(calls: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, levels)
 
 
+def has_ids() -> Column:
+    """Whether a row can be linked at all."""
+    return F.col("call_id").isNotNull() & F.col("conv_id").isNotNull()
+
+
+def numbered(rows: DataFrame, *order: str | Column) -> DataFrame:
+    """The different ``rows`` with ``place``: 1 for the first of those with the same ids, and for rows without ids."""
+    alone = F.when(~has_ids(), F.xxhash64(*rows.columns))  # rows without ids need not meet
+    place = F.row_number().over(Window.partitionBy(*KEY, alone).orderBy(*order))
+    return rows.distinct().withColumn("place", F.when(has_ids(), place).otherwise(1))
+
+
 def _serialise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schemas: dict[str, dict] = {}
     for batch in batches:
         texts, states, errors = [], [], []
-        for call_id, name, arguments, schema, step, answered in zip(
+        for call_id, name, arguments, schema, step, answered, place in zip(
                 *(c.to_pylist() for c in batch.columns[4:])):
             state, error = "ok", None
             try:
@@ -112,7 +124,9 @@ def _serialise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     schemas[schema] = json.loads(schema)
                 if error := schema_error(value, schemas[schema]):
                     state = "bad_arguments"
-            if state == "ok" and step is None:
+            if state == "ok" and place > 1:
+                state = "repeated_id"
+            elif state == "ok" and step is None:
                 state = "circular"
             elif state == "ok" and not answered:
                 state = "unanswered"
@@ -136,31 +150,33 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame,
     (JSON text), ``needs`` (ids of calls whose results it uses).  ``results``: ``conv_id``, ``call_id``, ``content``.
     ``tools``: ``name``, ``schema`` (JSON text).
 
-    ``status`` is ok, or for a call ``bad_json``, ``unknown_tool``, ``bad_arguments``, ``circular`` or ``unanswered`` (the first that
-    holds), or ``orphan`` for a result without a call.  Calls that repeat an id in a conversation count once: the
-    one of the smallest turn.  Of several results for a call the smallest text counts.  Messages with null texts
-    are kept with null content; calls without an id are linked to nothing.
+    ``status`` is ok, or for a call ``bad_json``, ``unknown_tool``, ``bad_arguments``, ``repeated_id``, ``circular`` or ``unanswered`` (the
+    first that holds), or for a result ``orphan`` without a call or ``repeated_id``.  Of different calls with one id
+    in a conversation the one of the smallest turn is linked, and of different results the smallest text.  The others
+    are kept as ``repeated_id``, linked to nothing, as results do not tell their turn.  Equal calls and equal results
+    count once.  Messages with null texts are kept with null content; calls without an id are linked to nothing.
     """
-    first = calls.groupBy(*KEY).agg(F.min(F.struct("turn", "name", "arguments", "needs")).alias("c"))
-    unique = first.select(*KEY, "c.*")
-    answers = results.groupBy(*KEY).agg(F.min("content").alias("content"), F.lit(True).alias("answered"))
+    unique = numbered(calls.select(*KEY, "turn", "name", "arguments", "needs"), "turn", "name", "arguments", "needs")
+    answers = (numbered(results.select(*KEY, "content"), F.asc_nulls_last("content"))
+               .withColumn("place", F.when(F.col("place") > 1, -F.col("place")).otherwise(1))  # meets no later call
+               .withColumn("answered", F.lit(True)))
     schemas = tools.groupBy("name").agg(F.min("schema").alias("schema"))
-    keyed = F.col("call_id").isNotNull() & F.col("conv_id").isNotNull()
-    linked = (unique.join(steps(unique.filter(keyed)), KEY, "left")
-              .withColumn("step", F.when(keyed, F.col("step")).otherwise(0))
-              .join(answers, KEY, "full_outer").join(schemas, "name", "left"))
+    first = has_ids() & (F.col("place") == 1)
+    linked = (unique.join(steps(unique.filter(first)), KEY, "left")
+              .withColumn("step", F.when(first, F.col("step")).otherwise(0))
+              .join(answers, [*KEY, "place"], "full_outer").join(schemas, "name", "left"))
     linked = checkpointed(linked.withColumn("called", F.col("turn").isNotNull() | F.col("name").isNotNull()))
     made = (linked.filter("called")
             .select("conv_id", "turn", F.coalesce("step", F.lit(2**31 - 1)).alias("order"),
                     F.lit(CALL).alias("part"), "call_id", "name", "arguments", "schema", "step",
-                    F.coalesce("answered", F.lit(False)).alias("answered"))
+                    F.coalesce("answered", F.lit(False)).alias("answered"), "place")
             .mapInArrow(_serialise, "conv_id long, turn long, step int, part int, call_id string, "
                                     "status string, error string, json string"))
     keep_nulls = {"ignoreNullFields": "false"}
     returned = linked.filter("answered").select(
         "conv_id", "turn", F.when(F.col("called"), F.coalesce("step", F.lit(2**31 - 1))).alias("step"),
         F.lit(RESULT).alias("part"), "call_id",
-        F.when(F.col("called"), "ok").otherwise("orphan").alias("status"),
+        F.when(F.col("called"), "ok").when(F.col("place") < 0, "repeated_id").otherwise("orphan").alias("status"),
         F.lit(None).cast("string").alias("error"),
         F.to_json(F.struct("content", F.col("call_id").alias("id"), F.lit("tool_result").alias("type")),
                   keep_nulls).alias("json"))

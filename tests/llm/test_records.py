@@ -103,7 +103,24 @@ def test_calls_are_linked_ordered_and_checked(spark):
     assert made[2, "a"]["status"] == made[2, None]["status"] == "unanswered"
     assert made[1, "a"]["json"] == '{"arguments":{"b":[1],"n":2},"id":"a","name":"add","type":"tool_call"}'
     returned = {r["call_id"]: (r["status"], json.loads(r["json"])["content"])
-                for r in rows if r["part"] == tool_calls.RESULT}
+                for r in rows if r["part"] == tool_calls.RESULT and r["status"] != "repeated_id"}
     assert returned == {"a": ("ok", "3"), "b": ("ok", None), "q": ("orphan", "lost")}
     assert [json.loads(r["json"]) for r in rows if r["part"] == 0 and "hi" in r["json"]] == [
         {"content": 'say "hi"', "role": "user", "type": "message"}]
+
+
+def test_calls_and_results_with_repeated_ids_are_kept(spark):
+    """All calls and results are made up."""
+    calls = spark.createDataFrame(
+        [(1, turn, "call_0", "add", f'{{"n":{turn}}}', None) for turn in (3, 1, 2, 2)]
+        + [(1, turn, None, "add", "{}", None) for turn in (1, 2)], CALLS)
+    results = spark.createDataFrame([(1, "call_0", c) for c in ("x", "y", "y", None)],
+                                    "conv_id long, call_id string, content string")
+    tools = spark.createDataFrame([("add", "{}")], "name string, schema string")
+    said = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    rows = tool_calls.format_chats(said, calls, results, tools).collect()
+    made = sorted((r["call_id"] or "", r["turn"], r["status"]) for r in rows if r["part"] == tool_calls.CALL)
+    assert made == [("", 1, "unanswered"), ("", 2, "unanswered"), ("call_0", 1, "ok"),
+                    ("call_0", 2, "repeated_id"), ("call_0", 3, "repeated_id")]
+    returned = {json.loads(r["json"])["content"]: r["status"] for r in rows if r["part"] == tool_calls.RESULT}
+    assert returned == {"x": "ok", "y": "repeated_id", None: "repeated_id"} and len(rows) == 8
