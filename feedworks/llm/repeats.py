@@ -6,11 +6,11 @@ bringing the corpus together:
 1. Every string picks its smallest short-gram hash, its anchor.  Neighbouring strings mostly share one, and a
    stretch of strings with the same anchor is one *context*.  Equal strings have equal anchors, so
    repeats can only lie in contexts of the same anchor.
-2. Equal contexts are counted.  Copies of whole passages are settled by this alone, and each anchor goes on
+2. Equal contexts are counted by their digests.  Copies of whole passages are settled by this alone, and each anchor goes on
    with its different contexts only, one text for each.
 3. The texts of many anchors are put together, cut into small pieces from the anchor on, and sorted by suffix.
-   Neighbours in the suffix array that begin with enough equal pieces show which contexts share
-   strings; those are compared to the byte.
+   Neighbours in the suffix array that begin with enough equal pieces show which contexts can share
+   strings.  Within those, strings with equal 64-bit hashes count as equal.
 4. The repeated strings are joined with all places of their context, and each document drops what they cover.
 """
 
