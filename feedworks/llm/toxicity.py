@@ -1,9 +1,10 @@
 """Toxicity scores from the nearest labelled examples.
 
-Terms are words and the starts of words.  All terms of a bounded sample of labelled documents span the vector
-space; their document frequencies are counted over the whole corpus.  Each document is compared with every
-example by exact TF-IDF cosine: terms that many examples share by a matrix product, all others through an
-inverted index.  The nearest examples vote, nearer ones with more weight, and are returned as evidence.
+Terms are words and the starts of words, weighted by how often they stand in a text and how rare they are in clean
+examples.  Each document is compared by exact cosine with a bounded sample of labelled documents.  The examples lie in blocks of similar ones.  For
+terms that many examples share, a block keeps the largest weight of each; blocks that cannot hold one of the
+nearest examples by these maxima are skipped.  The nearest examples vote, nearer ones with more weight, and are returned
+as evidence.
 """
 
 from __future__ import annotations
@@ -12,22 +13,25 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedworks.llm.inputs import checkpointed, table
+from feedworks.llm.inputs import stored, table
 
 WORD = re.compile(r"[^\W_]+")
 PREFIXES = (3, 5, 7)
-MAX_EXAMPLES = 6000  # of each label; more labelled rows are not used
+MAX_EXAMPLES = 1000  # of each label; more labelled rows are not used
+LONGEST_EXAMPLE = 20_000  # characters; longer texts are scored but not learned from
 NEIGHBOURS = 15
-SHARED = 0.08  # terms in a larger share of the examples are compared by matrix product
-TOGETHER = 128  # texts compared at once
-CHUNK = 1 << 16  # terms whose frequencies travel in one row
+SHARED = 0.1  # terms in a larger share of the examples have block maxima
+BLOCK = 16  # examples in a block
+STEP = 8  # blocks looked into at once
+SLICES = 16
 PRIOR_VOTES = 0.2
 THRESHOLD = 0.3
 
@@ -39,6 +43,15 @@ def terms_of(word: str) -> list[str]:
     return [word, *(word[:n] + "*" for n in PREFIXES if len(word) >= n)]
 
 
+def term_counts(text: str) -> Counter[str]:
+    """How often each term stands in the text."""
+    counts: Counter[str] = Counter()
+    for word, times in Counter(WORD.findall(text.lower())).items():
+        for term in terms_of(word):
+            counts[term] += times
+    return counts
+
+
 class KnownWords(dict):
     """Numbers of each word's terms, looked up once."""
 
@@ -54,133 +67,120 @@ class KnownWords(dict):
 
 
 @dataclass
-class Vocabulary:
-    """Numbers and inverse document frequencies of the examples' terms."""
-
-    numbers: dict[str, int]
-    idf: np.ndarray | None = None
-
-    def __post_init__(self):
-        self._known = KnownWords(self.numbers)
-
-    def __reduce__(self):
-        return Vocabulary, (self.numbers, self.idf)
+class ExampleIndex:
+    """The labelled examples by their terms, and what they say about a text.
 
-    def learn(self, text: str | None) -> None:
-        """Give numbers to the terms of the text that have none yet."""
-        for word in set(WORD.findall((text or "").lower())):
-            for term in terms_of(word):
-                self.numbers.setdefault(term, len(self.numbers))
+    ``slices`` is a table of ``terms`` with their inverse frequency and the ``places`` and weights of the examples that
+    hold them.  The other arrays have one entry per example, by place.
+    """
 
-    def counts(self, text: str | None) -> Vector:
-        """Numbers of the known terms in the text, in order, and how often each stands there."""
-        if len(self._known) > 500_000:
-            self._known.clear()
+    slices: pa.Table
+    ids: np.ndarray
+    labels: np.ndarray
+    votes: np.ndarray
+    without: float  # share of toxic votes among texts without known terms
+    curve: Vector = (np.array([0.0, 1.0]), np.array([0.0, 1.0]))
+
+    def __getstate__(self):
+        return {k: self.__dict__[k] for k in self.__dataclass_fields__}
+
+    def _all(self, name: str) -> np.ndarray:
+        return self.slices[name].combine_chunks().flatten().to_numpy(zero_copy_only=False)
+
+    @cached_property
+    def known(self) -> KnownWords:
+        return KnownWords({term: k for k, term in enumerate(self._all("terms"))})
+
+    @cached_property
+    def postings(self) -> tuple[np.ndarray, ...]:
+        """What a search needs: of each term the inverse frequency, its column in the blocks or -1, and the start and number
+        of its postings if it is rare; places and weights of these postings; and for the other terms the
+        weights by block, place within the block and column, and their maxima by block and column."""
+        sizes, places, weights = self._all("sizes"), self._all("places"), self._all("weights")
+        shared = sizes > SHARED * len(self.ids)
+        columns = np.where(shared, np.cumsum(shared) - 1, -1)
+        often = np.repeat(shared, sizes)
+        blocks = -(-len(self.ids) // BLOCK)
+        held = np.zeros((blocks * BLOCK, int(shared.sum())), np.float32)
+        held[places[often], np.repeat(columns, sizes)[often]] = weights[often]
+        held = held.reshape(blocks, BLOCK, held.shape[1])
+        sizes = np.where(shared, 0, sizes)
+        return (self._all("idf"), columns, np.cumsum(sizes) - sizes, sizes, places[~often], weights[~often], held,
+                held.max(axis=1))
+
+    def vector(self, text: str | None) -> Vector:
+        """Numbers of the known terms in the text and their weights, as a vector of length 1."""
+        if len(self.known) > 500_000:
+            self.known.clear()
         words = Counter(WORD.findall((text or "").lower()))
-        hits = list(map(self._known.__getitem__, words))
+        hits = list(map(self.known.__getitem__, words))
         terms = np.array(list(chain.from_iterable(hits)), np.int64)
-        times = np.repeat(np.array(list(words.values()), np.int64), np.array(list(map(len, hits)), np.int64))
-        both = np.sort(terms << 32 | times)
-        terms = both >> 32
-        first = np.flatnonzero(np.diff(terms, prepend=-1))
-        times = np.add.reduceat(both & 0xFFFFFFFF, first) if len(first) else times
-        return terms[first].astype(np.int32), times.astype(np.int32)
-
-    def vector(self, terms: np.ndarray, counts: np.ndarray) -> Vector:
-        """Term numbers and TF-IDF weights of a vector of length 1."""
-        weights = (1 + np.log(counts)) * self.idf[terms]
-        return terms, (weights / np.sqrt(weights @ weights)).astype(np.float32)
-
-
-class ExampleIndex:
-    """The labelled examples by their terms."""
-
-    def __init__(self, vocabulary: Vocabulary, examples: list[tuple[int, int, float, Vector]]):
-        """``examples``: id, label, weight of the vote, numbers and counts of the terms."""
-        self.vocabulary = vocabulary
-        full = [e for e in examples if len(e[3][0])]
-        empty = [e for e in examples if not len(e[3][0])]
-        self.ids = np.array([e[0] for e in full], np.int64)
-        self.labels = np.array([e[1] for e in full], float)
-        self.votes = np.array([e[2] for e in full], float)
-        total = sum(e[2] for e in examples)
-        self.base = sum(e[2] for e in examples if e[1]) / total if total else 0.0
-        self.without = ((sum(e[2] for e in empty if e[1]) + self.base)
-                        / (sum(e[2] for e in empty) + 1))
-        vectors = [vocabulary.vector(*e[3]) for e in full]
-        terms = np.concatenate([np.zeros(0, np.int32), *(t for t, _ in vectors)])
-        weights = np.concatenate([np.zeros(0, np.float32), *(w for _, w in vectors)])
-        places = np.repeat(np.arange(len(full), dtype=np.int32), [len(t) for t, _ in vectors])
-        size = np.bincount(terms, minlength=len(vocabulary.numbers))
-        shared = size > SHARED * len(full)
-        self.column = np.where(shared, np.cumsum(shared) - 1, -1)
-        self.matrix = np.zeros((int(shared.sum()), len(full)), np.float32)
-        often = shared[terms]
-        self.matrix[self.column[terms[often]], places[often]] = weights[often]
-        places, weights = places[~often], weights[~often]
-        order = np.argsort(terms[~often], kind="stable")
-        self.places, self.weights = places[order], weights[order]
-        self.size = np.where(shared, 0, size)
-        self.start = np.cumsum(self.size) - self.size
-        self._calibrate(vectors)
-
-    def cosines(self, vectors: list[Vector]) -> np.ndarray:
-        """Cosine of each vector (row) with each example (column)."""
-        common = np.zeros((len(vectors), len(self.matrix)), np.float32)
-        for row, (terms, weights) in zip(common, vectors):
-            column = self.column[terms]
-            row[column[column >= 0]] = weights[column >= 0]
-        near = common @ self.matrix
-        for row, (terms, weights) in zip(near, vectors):
-            size = self.size[terms]
-            ends = np.cumsum(size)
-            at = np.arange(size.sum()) + np.repeat(self.start[terms] - ends + size, size)
-            row += np.bincount(self.places[at], self.weights[at] * np.repeat(weights, size), len(row))
-        return near
-
-    def nearest(self, vectors: list[Vector], own: np.ndarray | None = None) -> Iterator[Vector]:
-        """Places and cosines of the examples nearest to each vector, nearest first.
-
-        ``own`` has the place of an example to leave out for each vector.
-        """
-        for k in range(0, len(vectors), TOGETHER):
-            near = self.cosines(vectors[k:k + TOGETHER])
-            if own is not None:
-                near[np.arange(len(near)), own[k:k + TOGETHER]] = 0
-            last = max(near.shape[1] - NEIGHBOURS, 0)
-            least = np.partition(near, last, axis=1)[:, last] if near.size else np.zeros(len(near))
-            for row, low in zip(near, least):
-                places = np.flatnonzero((row >= low) & (row > 0))
-                places = places[np.argsort(-row[places], kind="stable")[:NEIGHBOURS]]
-                yield places, row[places]
+        if not len(terms):
+            return terms, np.zeros(0)
+        times = np.repeat(np.array(list(words.values())), np.array(list(map(len, hits))))
+        order = np.argsort(terms, kind="stable")
+        first = np.flatnonzero(np.diff(terms[order], prepend=-1))
+        terms = terms[order[first]]
+        weights = (1 + np.log(np.add.reduceat(times[order], first))) * self.postings[0][terms]
+        return terms, weights / np.sqrt(weights @ weights)
+
+    def nearest(self, text: str | None, own: int | None = None) -> Vector:
+        """Places and cosines of the examples nearest to the text, nearest first, but for the one at ``own``."""
+        terms, weights = self.vector(text)
+        if not len(terms) or not len(self.ids):
+            return np.zeros(0, np.int64), np.zeros(0)
+        _, columns, starts, sizes, places, theirs, held, maxima = self.postings
+        size = sizes[terms]
+        ends = np.cumsum(size)
+        at = np.arange(ends[-1]) + np.repeat(starts[terms] - ends + size, size)
+        near = np.bincount(places[at], theirs[at] * np.repeat(weights, size), len(maxima) * BLOCK).astype(float)
+        if own is not None:
+            near[own] = -np.inf
+        near = near.reshape(-1, BLOCK)
+        column = columns[terms]
+        common = np.zeros(maxima.shape[1], np.float32)
+        common[column[column >= 0]] = weights[column >= 0]
+        bounds = near.max(axis=1) + maxima @ common + 1e-5  # more than rounding adds
+        order = np.argsort(-bounds)
+        found, cosines, least = np.zeros(0, np.int64), np.zeros(0), 0.0
+        for k in range(0, len(order), STEP):
+            blocks = order[k:k + STEP]
+            blocks = blocks[bounds[blocks] >= least]
+            if not len(blocks):
+                break
+            exact = near[blocks] + held[blocks] @ common
+            cosines = np.concatenate([cosines, exact.ravel()])
+            found = np.concatenate([found, (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()])
+            if len(cosines) > NEIGHBOURS:
+                least = max(np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS], 0.0)
+                found, cosines = found[cosines >= least], cosines[cosines >= least]
+        found, cosines = found[cosines > 0], cosines[cosines > 0]
+        best = np.lexsort((found, -cosines))[:NEIGHBOURS]
+        return found[best], cosines[best]
 
     def vote(self, places: np.ndarray, near: np.ndarray) -> float:
         """Share of the votes for toxic, before calibration."""
         votes = self.votes[places] * near ** 2
-        return float((votes @ self.labels[places] + PRIOR_VOTES * self.base)
-                     / (votes.sum() + PRIOR_VOTES))
-
-    def _calibrate(self, vectors: list[Vector]) -> None:
-        """Map votes to shares of toxic examples, by monotone regression over votes without oneself."""
-        raw = np.array([self.vote(*n) for n in self.nearest(vectors, np.arange(len(vectors)))])
-        steps: list[list[float]] = []  # toxic votes, votes, sum of raw votes
-        for k in np.argsort(raw, kind="stable"):
-            w = self.votes[k]
-            steps.append([w * self.labels[k], w, w * raw[k]])
-            while len(steps) > 1 and steps[-2][0] * steps[-1][1] >= steps[-1][0] * steps[-2][1]:
-                last = steps.pop()
-                steps[-1] = [a + b for a, b in zip(steps[-1], last)]
-        self.raw = np.array([s[2] / s[1] for s in steps])
-        self.share = np.array([(s[0] + self.base) / (s[1] + 1) for s in steps])
-
-    def score(self, texts: list[str | None]) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
-        """Probability that each text is toxic, with the examples that say so and their cosines."""
-        counts = [self.vocabulary.counts(text) for text in texts]
-        found = self.nearest([self.vocabulary.vector(*c) for c in counts if len(c[0])])
-        for terms, _ in counts:
-            places, near = next(found) if len(terms) else (np.zeros(0, np.int64), np.zeros(0))
-            yield (float(np.interp(self.vote(places, near), self.raw, self.share)) if len(near)
-                   else self.without), places, near
+        base = self.votes @ self.labels / self.votes.sum()
+        return float((votes @ self.labels[places] + PRIOR_VOTES * base) / (votes.sum() + PRIOR_VOTES))
+
+    def score(self, text: str | None) -> tuple[float, np.ndarray, np.ndarray]:
+        """Probability that the text is toxic, with the examples that say so and their cosines."""
+        places, near = self.nearest(text)
+        return float(np.interp(self.vote(places, near), *self.curve)) if len(near) else self.without, places, near
+
+
+def monotone(raw: np.ndarray, labels: np.ndarray, votes: np.ndarray) -> Vector:
+    """A rising curve from raw votes to shares of toxic examples."""
+    base = votes @ labels / votes.sum() if len(votes) else 0.0
+    steps: list[list[float]] = []  # toxic votes, votes, sum of raw votes
+    for k in np.argsort(raw, kind="stable"):
+        steps.append([votes[k] * labels[k], votes[k], votes[k] * raw[k]])
+        while len(steps) > 1 and steps[-2][0] * steps[-1][1] >= steps[-1][0] * steps[-2][1]:
+            last = steps.pop()
+            steps[-1] = [a + b for a, b in zip(steps[-1], last)]
+    return (np.array([s[2] / s[1] for s in steps] or [0.0]),
+            np.array([(s[0] + base) / (s[1] + 1) for s in steps] or [0.0]))
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -188,59 +188,98 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def inverse_frequencies(docs: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """Inverse document frequency of each term of the vocabulary over all of ``docs``."""
-    size = len(vocabulary.numbers)
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def rows(seen: np.ndarray) -> pa.RecordBatch:
-        parts = [seen[k:k + CHUNK].tobytes() for k in range(0, len(seen), CHUNK)]
-        return pa.RecordBatch.from_pydict({"part": pa.array(range(len(parts)), pa.int32()), "seen": parts})
+def choose_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """``doc_id``, ``text``, ``toxic`` and ``vote`` of the examples.
 
+    Votes are weighted so that the sample stands for the shares of all labelled rows.
+    """
+    known = (labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
+             .filter("doc_id IS NOT NULL AND toxic IN (0, 1)").filter(~is_held_out(F.col("doc_id")))
+             .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    chosen = [known.filter(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id")
+              .limit(max_examples) for y in (0, 1)]
+    sample = F.broadcast(chosen[0].unionByName(chosen[1]))  # two numbers for each of a bounded set
+    texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    examples = stored(texts.filter(F.length("text") <= LONGEST_EXAMPLE).join(sample, "doc_id")
+                      .groupBy("doc_id", "toxic").agg(F.min("text").alias("text")), "toxicity-examples")
+    total, used = ({r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
+                   for rows in (known, examples))
+    vote = F.lit(0.0)
+    for toxic, count in used.items():
+        vote = F.when(F.col("toxic") == toxic, total[toxic] / count).otherwise(vote)
+    return examples.withColumn("vote", vote)
+
+
+def weighted_terms(examples: DataFrame) -> DataFrame:
+    """Terms of each example with their inverse frequency among clean examples and their weight in a vector of length 1."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(size + 1, np.int64)
         for batch in batches:
-            seen[size] += batch.num_rows
-            for text in batch.column(0):
-                seen[shared.value.counts(text.as_py())[0]] += 1
-        if seen[size]:
-            yield rows(seen)
-
-    def add(group: pa.Table) -> pa.Table:
-        seen = sum(np.frombuffer(x.as_py(), np.int64) for x in group["seen"])
-        return pa.table({"part": group["part"][:1], "seen": [seen.tobytes()]})
-
-    kind = "part int, seen binary"
-    found = docs.select("text").mapInArrow(run, kind).groupBy("part").applyInArrow(add, kind).collect()
-    seen = np.zeros(size + 1)
-    for r in found:
-        own = np.frombuffer(r["seen"], np.int64)
-        seen[r["part"] * CHUNK:][:len(own)] = own
-    return np.log((1 + seen[size]) / (1 + seen[:size])) + 1
+            for doc_id, toxic, text in zip(*(c.to_pylist() for c in batch.columns)):
+                counts = term_counts(text)
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": pa.array([doc_id] * len(counts), pa.int64()),
+                    "toxic": pa.array([toxic] * len(counts), pa.int32()),
+                    "term": pa.array(counts.keys(), pa.string()), "times": pa.array(counts.values(), pa.int64())})
+
+    clean = examples.filter("toxic = 0").count()
+    rows = examples.select("doc_id", "toxic", "text").mapInArrow(run, "doc_id long, toxic int, term string, times long")
+    term, example = Window.partitionBy("term"), Window.partitionBy("doc_id")  # no more rows than examples, or terms of one
+    seen = F.sum(F.when(F.col("toxic") == 0, 1).otherwise(0)).over(term)
+    weight = (1 + F.log("times")) * F.col("idf")
+    return (rows.withColumn("idf", F.log(1 + clean / (1 + seen))).withColumn("known", F.count("*").over(term))
+            .withColumn("weight", weight / F.sqrt(F.sum(weight * weight).over(example)))
+            .withColumn("lead", F.max(F.struct("known", "term")).over(example)))
 
 
 def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ExampleIndex:
     """Build the index from ``labels`` (``doc_id``, ``toxic``) and the texts of ``docs``.
 
     At most ``max_examples`` rows of each label are used, those with the smallest hash of their id, and none
-    that is held out.  Votes are weighted so that the sample stands for the shares of all labelled rows.
+    that is held out.  Terms are counted, weighted and packed into slices by Spark; only the packed index, of bounded size, is
+    sent around.
     """
-    known = (labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int"))
-             .filter("doc_id IS NOT NULL AND toxic IN (0, 1)").filter(~is_held_out(F.col("doc_id")))
-             .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    totals = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
-    chosen = [known.filter(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id")
-              .limit(max_examples) for y in (0, 1)]
-    sample = F.broadcast(chosen[0].unionByName(chosen[1]))  # two numbers for each of a bounded set
-    examples = checkpointed(docs.select(F.col("doc_id").cast("long"), "text").join(sample, "doc_id"))
-    vocabulary, rows = Vocabulary({}), []
-    for r in examples.orderBy("doc_id", "text").toLocalIterator():
-        vocabulary.learn(r["text"])
-        rows.append((r["doc_id"], r["toxic"], vocabulary.counts(r["text"])))
-    sizes = Counter(toxic for _, toxic, _ in rows)
-    vocabulary.idf = inverse_frequencies(docs, vocabulary)
-    return ExampleIndex(vocabulary, [(doc_id, toxic, totals[toxic] / sizes[toxic], counts)
-                                     for doc_id, toxic, counts in rows])
+    examples = choose_examples(docs, labels, max_examples)
+    terms = stored(weighted_terms(examples), "toxicity-terms")
+    leads = terms.groupBy("doc_id").agg(F.first("lead").alias("lead"))
+    # Examples with the same most common term, mostly of one language, share blocks.
+    known = (examples.drop("text").join(leads, "doc_id", "left").orderBy("lead", "toxic", "doc_id").toPandas())
+    full = known[known["lead"].notna()].reset_index(drop=True)
+    base = known.vote @ known.toxic / known.vote.sum() if len(known) else 0.0
+    empty = known[known["lead"].isna()]
+    places = docs.sparkSession.createDataFrame(
+        list(zip(full.doc_id.tolist(), range(len(full)))), "doc_id long, place int")
+
+    def pack(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("term", "ascending"), ("place", "ascending")])
+        terms = rows["term"].to_numpy()
+        first = np.flatnonzero(np.r_[True, terms[1:] != terms[:-1]])
+        return pa.table({"terms": [terms[first]], "idf": [rows["idf"].to_numpy()[first]],
+                         "sizes": [np.diff(np.r_[first, len(terms)]).astype(np.int32)],
+                         "places": [rows["place"].to_numpy()], "weights": [rows["weight"].to_numpy().astype(np.float32)]})
+
+    slices = (terms.join(F.broadcast(places), "doc_id").groupBy(F.pmod(F.xxhash64("term"), F.lit(SLICES)))
+              .applyInArrow(pack, "terms array<string>, idf array<double>, sizes array<int>, places array<int>, "
+                                  "weights array<float>").toArrow())
+    index = ExampleIndex(slices, full.doc_id.to_numpy(np.int64), full.toxic.to_numpy(float), full.vote.to_numpy(float),
+                         float((empty.vote @ empty.toxic + base) / (empty.vote.sum() + 1)))
+    index.curve = calibrated(examples.join(F.broadcast(places), "doc_id"), index)
+    return index
+
+
+def calibrated(examples: DataFrame, index: ExampleIndex) -> Vector:
+    """Curve from votes to probabilities, from the votes on each example by all others."""
+    shared = examples.sparkSession.sparkContext.broadcast(index)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = batch.column(0).to_pylist()
+            raw = [shared.value.vote(*shared.value.nearest(text, own))
+                   for own, text in zip(places, batch.column(1).to_pylist())]
+            yield pa.RecordBatch.from_pydict({"place": pa.array(places, pa.int32()), "raw": pa.array(raw, pa.float64())})
+
+    votes = examples.select("place", "text").mapInArrow(run, "place int, raw double").orderBy("place").toPandas()
+    shared.unpersist()
+    return monotone(votes.raw.to_numpy(float), index.labels, index.votes)
 
 
 def score_texts(docs: DataFrame, index: ExampleIndex) -> DataFrame:
@@ -260,7 +299,7 @@ def score_texts(docs: DataFrame, index: ExampleIndex) -> DataFrame:
         index = shared.value
         for batch in batches:
             scores, near = [], []
-            for score, places, cosines in index.score(batch.column(1).to_pylist()):
+            for score, places, cosines in map(index.score, batch.column(1).to_pylist()):
                 scores.append(score)
                 near.append([{"doc_id": int(index.ids[k]), "toxic": int(index.labels[k]),
                               "similarity": float(c)} for k, c in zip(places, cosines)])
