@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from feedworks.functions.amounts import rounded_ratio
 from feedworks.operators import quality as q
+from feedworks.plans.monitors import send
 from feedworks.specs import (AMOUNT_OUTLIER_LIMIT, BUSINESS_RULES, KEY_COLUMNS,
-                             NULL_RATE_RULES, WAREHOUSE_TABLES)
+                             NULL_RATE_RULES, SUITE_CHANNELS, WAREHOUSE_TABLES)
 
 RESULT_COLUMNS = ["check_name", "status", "observed", "threshold", "details"]
 
@@ -146,8 +147,8 @@ def quality_suite(tables: dict[str, DataFrame | None], as_of: str, spark: SparkS
 
 def run_quality_suite(tables: dict[str, DataFrame | None], as_of: str, run_id: str,
                       out_root: str, spark: SparkSession) -> DataFrame:
-    """Run the suite, write ``check_results`` (with run id and date) and, when the verdict is
-    1, a CRITICAL alert to the outbox; returns the stored results."""
+    """Run the suite, write ``check_results`` (with run id and date) and send one notification unless all
+    checks pass; a rerun replaces both.  Returns the stored results."""
     cached: list = []
     results = quality_suite(tables, as_of, spark, cached=cached) \
         .withColumn("run_id", F.lit(run_id)).withColumn("check_date", F.lit(as_of).cast("date"))
@@ -158,11 +159,9 @@ def run_quality_suite(tables: dict[str, DataFrame | None], as_of: str, run_id: s
         df.unpersist()
     stored = spark.read.parquet(path).filter(
         (F.col("run_id") == run_id) & (F.col("check_date") == F.lit(as_of).cast("date")))
-    alert = (stored.filter(F.col("verdict") == 1).limit(1)
+    severity = F.when(F.col("verdict") == 1, "CRITICAL").when(F.col("verdict") == 2, "WARNING")
+    alert = (stored.filter("verdict > 0").limit(1)
                    .select(F.concat(F.lit("dq_"), F.col("run_id")).alias("alert_key"),
-                           F.lit(as_of).cast("timestamp").alias("ts"), F.lit("CRITICAL").alias("severity"),
-                           F.lit("quality suite failed").alias("message")))
-    # One partition for each run's alert: a rerun replaces it.
-    (alert.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-          .partitionBy("alert_key").parquet(f"{out_root.rstrip('/')}/alerts"))
+                           F.lit(as_of).cast("timestamp").alias("ts"), severity.alias("severity")))
+    send(alert, f"{out_root.rstrip('/')}/alerts", run_id, SUITE_CHANNELS)
     return stored

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedworks.functions.dates import iso_date
 from feedworks.functions.text import base_name, trim_ws
 from feedworks.operators.routing import csv_verdicts, quarantine, route_by_filename as _route
+from feedworks.operators.schema_drift import schema_drift
 from feedworks.operators.validate import profile_files, validate_csv_shape as _shape
 from feedworks.operators.warehouse import archive_inputs, archive_name, write_csv
 from feedworks.plans.loading import run_concurrently
@@ -191,3 +192,8 @@ def write_feed_csv(spark: SparkSession, root: str, load_date: str = "2024-03-30"
     cols = SHIPMENT_COLUMNS + ["_load_date", "_source_file", "_batch_id"]
     write_csv(ships, f"{out}/shipments_csv", cols)
     return spark.read.text(f"{out}/shipments_csv").select(F.col("value").alias("line"))
+
+
+def feed_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Columns of waiting files that are missing, new or moved against those of their feed."""
+    return schema_drift(read_table(spark, root, "drop_lines"), read_table(spark, root, "json_drops"))

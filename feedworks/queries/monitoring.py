@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.functions.text import folder_name
-from feedworks.operators import alerts
+from feedworks.operators import alerts, reports
 from feedworks.plans import monitors
-from feedworks.queries.logs import pipeline_events
+from feedworks.queries.logs import parsed_access, pipeline_events
 from feedworks.sources import logs
 from feedworks.session import run_folder
 from feedworks.sources.tables import read_table
@@ -50,13 +50,29 @@ def route_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def log_monitor_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Routed pipeline-log alerts after the per-file cool-down, from an empty state."""
-    out = run_folder(spark, "log_monitor_alerts")
-    monitors.log_monitor_alerts(pipeline_events(spark, root), f"{out}/state", f"{out}/outbox")
-    return spark.read.parquet(f"{out}/outbox")
+    return monitors.log_monitor_alerts(pipeline_events(spark, root), run_folder(spark, "log_monitor_alerts"), "1")
 
 
 def health_monitor_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Routed health alerts: failure-set changes and cooled-down metric thresholds."""
-    out = run_folder(spark, "health_monitor_alerts")
-    monitors.health_monitor_alerts(read_table(spark, root, "probe_readings"), f"{out}/state", f"{out}/outbox")
-    return spark.read.parquet(f"{out}/outbox")
+    folder = run_folder(spark, "health_monitor_alerts")
+    return monitors.health_monitor_alerts(read_table(spark, root, "probe_readings"), folder, "1")
+
+
+def health_outage_log(spark: SparkSession, root: str) -> DataFrame:
+    """Begin, recovery and length of every outage of a health check, from an empty state."""
+    folder = run_folder(spark, "health_outage_log")
+    return monitors.track_outages(read_table(spark, root, "probe_readings"), folder, "1")
+
+
+def server_error_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches of hours with a raised share of server errors in the access log."""
+    folder = run_folder(spark, "server_error_incidents")
+    return monitors.report_error_incidents(parsed_access(spark, root), folder, "1")
+
+
+def run_health_report(spark: SparkSession, root: str) -> DataFrame:
+    """Files, failures, rows and runtime of every run beside its logged outcome, with a severity."""
+    runs = reports.run_summary(pipeline_events(spark, root))
+    folder = run_folder(spark, "run_health_report")
+    return monitors.report_run_health(read_table(spark, root, "load_audit"), runs, folder, "1")

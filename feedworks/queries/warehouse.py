@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedworks.operators import audit
 from feedworks.operators import warehouse as wh
+from feedworks.operators.current import merge_loads
 from feedworks.queries.quality import LOADED_TABLES
 from feedworks.session import run_folder
 from feedworks.sources.tables import read_table
+from feedworks.specs import CURRENT_KEYS
 
 
 def reconcile_load(spark: SparkSession, root: str, batch_id: str | None = None) -> DataFrame:
@@ -80,3 +85,29 @@ def warehouse_sql_query(spark: SparkSession, root: str, sql: str = DEFAULT_SQL,
     # One count per table: a handful of numbers, attached to the result as a literal map.
     pairs = [x for r in counts.collect() for x in (F.lit(r["table_name"]), F.lit(r["n_rows"]))]
     return result.withColumn("table_rows", F.create_map(*pairs))
+
+
+def merge_current_tables(spark: SparkSession, root: str, last_load: str = "2024-03-31") -> DataFrame:
+    """The current row of every business key: all loads before ``last_load`` merged at once, then the rest on top."""
+    folder, parts = run_folder(spark, "merge_current_tables"), []
+    for name, table in LOADED_TABLES.items():
+        key, state = CURRENT_KEYS[table]
+        rows, later = read_table(spark, root, name), F.col("_load_date") >= F.lit(last_load).cast("date")
+        merge_loads(rows.filter(~later), folder, name, key, "history")
+        current = merge_loads(rows.filter(later), folder, name, key, last_load)
+        parts.append(current.select(F.lit(name).alias("table_name"), "record_key", "n_rows",
+                                    F.col("_load_date").alias("load_date"), F.col("_batch_id").alias("batch_id"),
+                                    F.col("_source_file").alias("source_file"), F.col(state).alias("status")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def load_audit_history(spark: SparkSession, root: str) -> DataFrame:
+    """Last record of every file in every load and retry run, with its earlier failures."""
+    return audit.file_history(read_table(spark, root, "load_audit")).select(
+        "run_id", "source_file", "table_name", "status", "n_rows", "ended_at", "failed", "attempt", "failed_before")
+
+
+def audit_warehouse_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Rows recorded by past runs against rows held, per table, batch and file."""
+    tables = {table: read_table(spark, root, name) for name, table in LOADED_TABLES.items()}
+    return audit.reconcile_audit(read_table(spark, root, "load_audit"), tables)

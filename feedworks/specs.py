@@ -194,3 +194,21 @@ BACKFILL_SOURCES: dict[str, str] = {
     "customer_update_": "raw_ingest.customer_data",
     "vendor-c_shipments_": "raw_ingest.vendor_c_shipments",
 }
+
+# Business key of each table that has a current version, and the column that tells a row's state.
+CURRENT_KEYS: dict[str, tuple[str, str]] = {
+    "raw_ingest.vendor_a_orders": ("order_id", "status"),
+    "raw_ingest.vendor_b_transactions": ("transaction_id", "status"),
+    "raw_ingest.vendor_c_shipments": ("shipment_id", "status"),
+    "raw_ingest.customer_data": ("customer_id", "segment"),
+}
+
+# Load runs: severity -> minutes and percentage of failed files above which it applies, gravest first.
+RUN_LIMITS: dict[str, tuple[int, int]] = {"CRITICAL": (120, 15), "WARNING": (60, 5)}
+# Access log: severity -> percentage of server errors within an hour above which it applies, gravest first.
+ERROR_SHARE_LIMITS: dict[str, int] = {"CRITICAL": 15, "WARNING": 5}
+# Where the quality suite reports: a chat message is enough while nothing fails.
+SUITE_CHANNELS: dict[str, list[str]] = {"CRITICAL": SEVERITY_CHANNELS["CRITICAL"], "WARNING": ["chat"]}
+
+# Feeds whose columns are declared: file-name prefix -> table.
+DECLARED_FEEDS: dict[str, str] = {**BACKFILL_SOURCES, "vendor-b_transactions_": "raw_ingest.vendor_b_transactions"}
