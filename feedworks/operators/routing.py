@@ -50,3 +50,8 @@ def csv_verdicts(shape: DataFrame, routes: list[tuple[str, str]] = ROUTES) -> Da
     return shape.select("file_path",
                         F.when(t.isNull(), F.lit("UNROUTED")).otherwise(F.col("status"))
                         .alias("status"))
+
+
+def zone_files(df: DataFrame, zone: str) -> DataFrame:
+    """The rows of ``df`` whose file lies in a storage zone."""
+    return df.filter(F.col("file_path").startswith(zone + "/"))

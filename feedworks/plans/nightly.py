@@ -4,8 +4,8 @@ and check."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from feedworks.operators.routing import zone_files
 from feedworks.operators.warehouse import path_exists, read_loaded, table_path
 from feedworks.plans.loading import load_files, write_audit
 from feedworks.plans.quality_suite import run_quality_suite
@@ -26,9 +26,7 @@ def nightly_run(spark: SparkSession, lines: DataFrame, docs: DataFrame, warehous
     the load, one audit row per file is written and the quality suite runs for ``as_of``.
     Running the same ``run_id`` again replaces its batch.
     """
-    waiting_lines = lines.filter(F.col("file_path").startswith(zone + "/"))
-    waiting_docs = docs.filter(F.col("file_path").startswith(zone + "/"))
-    results = load_files(spark, waiting_lines, waiting_docs, warehouse, work, as_of, run_id)
+    results = load_files(spark, zone_files(lines, zone), zone_files(docs, zone), warehouse, work, as_of, run_id)
     write_audit(results, work, run_id)
     run_quality_suite(warehouse_tables(spark, warehouse), as_of, run_id, work, spark)
     return results

@@ -16,6 +16,7 @@ from feedworks.operators.routing import route_expr
 from feedworks.operators.validate import declared_width, validate_csv_shape
 from feedworks.operators.warehouse import append_load, archive_inputs
 from feedworks.plans.loading import json_table_rows, write_audit
+from feedworks.plans.quarantine import quarantined_text, record_retry
 from feedworks.functions.text import base_name, is_blank_row
 from feedworks.sources.delimited import bind_columns, records
 from feedworks.sources.json_docs import split_documents
@@ -34,10 +35,20 @@ def _repaired_lines(lines: DataFrame) -> DataFrame:
     return out.filter((F.col("line_no") == 1) | ~is_blank_row("line"))
 
 
-def retry_quarantine(spark: SparkSession, lines: DataFrame, docs: DataFrame, warehouse: str,
-                     work: str, load_date: str, batch_id: str, dry_run: bool = False) -> DataFrame:
-    """Outcome per quarantined file: LISTED (dry run), RELOADED or STILL_FAILED, with rows
-    appended."""
+def retry_quarantine(spark: SparkSession, warehouse: str, work: str, load_date: str, batch_id: str,
+                     dry_run: bool = False) -> DataFrame:
+    """Outcome per file in the quarantine of ``work``: LISTED (dry run), RELOADED or STILL_FAILED, with rows
+    appended.  Reloaded files leave the quarantine, whichever run put them there."""
+    lines, docs = quarantined_text(spark, work, batch_id)
+    result = retry_files(spark, lines, docs, warehouse, work, load_date, batch_id, dry_run)
+    if not dry_run:
+        record_retry(result, work, batch_id)
+    return result
+
+
+def retry_files(spark: SparkSession, lines: DataFrame, docs: DataFrame, warehouse: str,
+                work: str, load_date: str, batch_id: str, dry_run: bool = False) -> DataFrame:
+    """One attempt to repair, check and load the given files."""
     paths = lines.select("file_path").union(docs.select("file_path")).distinct()
     if dry_run:
         return paths.select(F.col("file_path").alias("source_file"),
@@ -97,11 +108,6 @@ def retry_quarantine(spark: SparkSession, lines: DataFrame, docs: DataFrame, war
     archive_inputs(lines.join(reloaded, "file_path", "left_semi"),
                    docs.join(reloaded, "file_path", "left_semi"), work,
                    f"{load_date} 00:00:00", load_date, batch_id)
-    # The quarantine keeps only the files that still fail.
-    (lines.join(reloaded, "file_path", "left_anti").write.mode("overwrite")
-          .parquet(f"{work}/quarantine_after/lines"))
-    (docs.join(reloaded, "file_path", "left_anti").write.mode("overwrite")
-         .parquet(f"{work}/quarantine_after/docs"))
     write_audit(result.select("source_file", route_expr("source_file").alias("table_name"),
                               F.col("outcome").alias("status"), "n_rows"), work, batch_id, "retry")
     for df in (fixed, split, ok, *cached):

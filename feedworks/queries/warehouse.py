@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from feedworks.operators import audit
 from feedworks.operators import warehouse as wh
 from feedworks.operators.current import merge_loads
+from feedworks.plans.recovery import recovery_cycle
 from feedworks.queries.quality import LOADED_TABLES
 from feedworks.session import run_folder
 from feedworks.sources.tables import read_table
@@ -111,3 +112,10 @@ def audit_warehouse_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Rows recorded by past runs against rows held, per table, batch and file."""
     tables = {table: read_table(spark, root, name) for name, table in LOADED_TABLES.items()}
     return audit.reconcile_audit(read_table(spark, root, "load_audit"), tables)
+
+
+def nightly_recovery_cycle(spark: SparkSession, root: str, as_of: str = "2024-03-31") -> DataFrame:
+    """Where each waiting file ends up after the nightly load and two retries, starting from an empty warehouse."""
+    folder = run_folder(spark, "nightly_recovery_cycle")
+    return recovery_cycle(spark, read_table(spark, root, "drop_lines"), read_table(spark, root, "json_drops"),
+                          f"{folder}/warehouse", f"{folder}/work", as_of)
