@@ -24,55 +24,67 @@ from feedworks.llm.inputs import table
 
 NEIGHBOURS = 20
 QUERY_STEP = 20
-PROJECTIONS = 128
+LEAST_PROJECTIONS = 64
 COLLISION_SHARE = 0.6  # share of the windows that must hold a vector
 CANDIDATES = 0.1  # share of a block after which windows stop to widen
 LEAST_CANDIDATES = 400
-FIRST_WINDOW, WIDER = 0.75, 1.12  # half-width in units of the vectors' length, and its growth
+FIRST_WINDOW, WIDER = 0.5, 1.2  # half-width in units of the range of the middle half of the values, and its growth
+TOGETHER = 256  # queries whose windows widen together
 BLOCK_ROWS = 8192
 SEED = 7
 
 
 class SortedProjections:
-    """Index of one block of equally long vectors."""
+    """Index of one block of equally long vectors.
+
+    The projections are the axes of one or more random rotations; those of one rotation keep the whole distance.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, length: float):
         """``length``: the largest norm of all vectors, of this block or another."""
         self.ids, self.vectors, self.length = ids, vectors, length
         n, size = vectors.shape
-        self.axes = np.random.default_rng(SEED).standard_normal((size + 1, PROJECTIONS))
+        rng = np.random.default_rng(SEED)
+        self.axes = np.hstack([np.linalg.qr(rng.standard_normal((size + 1, size + 1)))[0]
+                               for _ in range(math.ceil(LEAST_PROJECTIONS / (size + 1)))])
         rest = np.sqrt(np.maximum(0, length ** 2 - (vectors ** 2).sum(axis=1)))
         values = (vectors @ self.axes[:-1] + rest[:, None] * self.axes[-1]).T
-        self.order = np.argsort(values, axis=1).astype(np.int32)
+        self.order = np.argsort(values, axis=1)
         self.values = np.take_along_axis(values, self.order, axis=1)
         self.enough = min(n, max(LEAST_CANDIDATES, math.ceil(CANDIDATES * n)))
-
-    def candidates(self, query: np.ndarray) -> np.ndarray:
-        """Places of the vectors that collide with the query often enough."""
-        n = len(self.ids)
-        centre = query @ self.axes[:-1] * (self.length / np.linalg.norm(query))
-        counts = np.zeros(n, np.int64)
-        low = high = np.array([np.searchsorted(v, c) for v, c in zip(self.values, centre)])
-        half, need = FIRST_WINDOW * self.length, math.ceil(COLLISION_SHARE * PROJECTIONS)
-        while True:
-            wide_low = np.array([np.searchsorted(v, c) for v, c in zip(self.values, centre - half)])
-            wide_high = np.array([np.searchsorted(v, c, "right")
-                                  for v, c in zip(self.values, centre + half)])
-            new = [o[a:b] for o, a, b in zip(self.order, wide_low, low)]
-            new += [o[a:b] for o, a, b in zip(self.order, high, wide_high)]
-            counts += np.bincount(np.concatenate(new), minlength=n)
-            found = np.flatnonzero(counts >= need)
-            if len(found) >= self.enough:
-                return found
-            low, high, half = wide_low, wide_high, half * WIDER
-
-    def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and inner products of the best ``k`` candidates but the query's own row."""
-        places = self.candidates(query)
-        places = places[self.ids[places] != query_id]
-        scores = self.vectors[places] @ query
-        best = np.lexsort((self.ids[places], -scores))[:k]
-        return self.ids[places[best]], scores[best]
+        middle_half = np.mean(self.values[:, 3 * n // 4] - self.values[:, n // 4])
+        self.first_window = FIRST_WINDOW * (middle_half or length)
+
+    def _ranks(self, places: np.ndarray, side: str = "left") -> np.ndarray:
+        """Where the queries' values (rows) would stand in each sorted array."""
+        return np.column_stack([v.searchsorted(p, side) for v, p in zip(self.values, places.T)])
+
+    def candidates(self, queries: np.ndarray) -> list[np.ndarray]:
+        """For each query, places of the vectors that collide with it often enough."""
+        n, need = len(self.ids), math.ceil(COLLISION_SHARE * len(self.values))
+        centres = queries @ self.axes[:-1] * (self.length / np.linalg.norm(queries, axis=1))[:, None]
+        counts = np.zeros((len(queries), n), np.int32)
+        found, searching, half = [np.zeros(0, int)] * len(queries), np.arange(len(queries)), self.first_window
+        low = high = self._ranks(centres)
+        while len(searching):
+            wide_low = self._ranks(centres[searching] - half)
+            wide_high = self._ranks(centres[searching] + half, "right")
+            ends = (x.tolist() for x in (wide_low, low, high, wide_high))
+            for query, *bounds in zip(searching, *ends):
+                new = [part for o, a, b, c, d in zip(self.order, *bounds) for part in (o[a:b], o[c:d])]
+                counts[query] += np.bincount(np.concatenate(new), minlength=n)
+                found[query] = np.flatnonzero(counts[query] >= need)
+            few = np.array([len(found[query]) < self.enough for query in searching])
+            searching, low, high, half = searching[few], wide_low[few], wide_high[few], half * WIDER
+        return found
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each query, ids and inner products of its best ``k`` candidates but its own row."""
+        for query_id, query, places in zip(query_ids, queries, self.candidates(queries)):
+            places = places[self.ids[places] != query_id]
+            scores = self.vectors[places] @ query
+            best = np.lexsort((self.ids[places], -scores))[:k]
+            yield self.ids[places[best]], scores[best]
 
 
 def is_usable(vector: Column) -> Column:
@@ -103,24 +115,33 @@ def nearest(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS) -> DataFra
     both = (stored.withColumn("asks", F.lit(False)).select(columns)
             .unionByName(asking.withColumn("asks", F.lit(True)).select(columns)))
 
+    def results(index: SortedProjections, asked: list) -> pa.RecordBatch:
+        query_ids = np.array([i for i, _ in asked])
+        found = list(index.search(query_ids, np.array([v for _, v in asked]), k))
+        return pa.RecordBatch.from_pydict({
+            "query_id": np.repeat(query_ids, [len(ids) for ids, _ in found]),
+            "vec_id": np.concatenate([ids for ids, _ in found]), "score": np.concatenate([x for _, x in found])})
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, held, index = None, [], None
+        key, stored, asked, index = None, [], [], None
         for batch in batches:
             for size, block, asks, vec_id, longest, vector in zip(
                     *(batch.column(c).to_pylist() for c in range(5)), _rows(batch.column(5))):
+                if asked and ((size, block) != key or len(asked) == TOGETHER):
+                    yield results(index, asked)
+                    asked = []
                 if (size, block) != key:
-                    key, held, index = (size, block), [], None
-                if not asks:
-                    held.append((vec_id, vector))
+                    key, stored, index = (size, block), [], None
+                if not asks:  # all vectors of a block come before its queries
+                    stored.append((vec_id, vector))
                     continue
-                if index is None:
-                    if not held:
-                        continue
-                    index = SortedProjections(np.array([i for i, _ in held]),
-                                              np.array([v for _, v in held]), longest)
-                ids, scores = index.search(vec_id, vector, k)
-                yield pa.RecordBatch.from_pydict(
-                    {"query_id": np.full(len(ids), vec_id), "vec_id": ids, "score": scores})
+                if stored:
+                    index = SortedProjections(np.array([i for i, _ in stored]), np.array([v for _, v in stored]), longest)
+                    stored = []
+                if index is not None:
+                    asked.append((vec_id, vector))
+        if asked:
+            yield results(index, asked)
 
     found = (both.repartition("size", "block").sortWithinPartitions("size", "block", "asks")
              .mapInArrow(run, "query_id long, vec_id long, score double"))
