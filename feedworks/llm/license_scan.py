@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 
 from feedworks.llm.inputs import table
 
-# Lines that do not belong to a license's wording: its title, and who holds the copyright.
-NOTICE_LINES = (r"(?m)^[^\p{L}\n]*+(?:copyright +(?:\(c\)|©|<|\d|by )|\(c\) |© ?|all +rights +reserved"
-                r"|(?:the +)?(?:[\p{L}\d.\-]+ +){1,4}licen[sc]e(?: +\([\p{L}\d.\-]+\))?[ \t\r]*$)[^\n]*")
+# Lines that do not belong to a license's wording: who holds the copyright, and titles, which begin a paragraph.
+NOTICE_LINES = (r"(?m)^[^\p{L}\n(©]*+(?:copyright:? +(?:\(c\)|©|<|\d|by )|\(c\) +\d|© ?|all +rights +reserved)[^\n]*"
+                r"|^(?<!\S[ \t\r]{0,9}\n)[^\p{L}\n]*+(?:the +)?(?:[\p{L}\d.\-]+ +){1,4}licen[sc]e"
+                r"(?: +\([\p{L}\d.\-]+\))?[ \t\r]*$")
+# Notices that license texts hold themselves.  They end before their line may: other words can follow when it is wrapped anew.
+OWN_NOTICES = r"copyright\s+\(c\)\s+(?:[\d,\s-]+free\s+software\s+foundation,?\s+inc\.?|year\s+your\s+name\.?)"
 # Spellings that mean the same.  They are replaced wherever they stand, in documents and licenses alike.
 SPELLINGS = {
     "acknowledgement": "acknowledgment", "analogue": "analog", "behaviour": "behavior",
@@ -36,7 +39,8 @@ AFTER_TERMS = r"(?s)(END OF TERMS AND CONDITIONS).*"
 
 def canonical(text: Column) -> Column:
     """The wording of a text in canonical form; null counts as empty."""
-    plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), NOTICE_LINES, " ")
+    plain = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), OWN_NOTICES, " ")
+    plain = F.regexp_replace(plain, NOTICE_LINES, " ")
     words = F.trim(F.regexp_replace(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " "), ADDRESS, ""))
     for spelling, same in SPELLINGS.items():
         words = F.replace(words, F.lit(spelling), F.lit(same))

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedworks.functions.jsontext import LONE_SURROGATES
 from feedworks.llm.inputs import checkpointed
 
 KEY = ["conv_id", "call_id"]
@@ -32,22 +33,35 @@ def canonical_json(value: object) -> str:
             return [plain(v) for v in x]
         return int(x) if isinstance(x, float) and x.is_integer() and abs(x) < 2 ** 53 else x
 
-    return json.dumps(plain(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False,
-                      allow_nan=False)
+    return escaped(json.dumps(plain(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False))
 
 
-def schema_error(value: object, schema: dict, path: str = "$") -> str | None:
+def escaped(text: str) -> str:
+    """JSON text in which halves of surrogate pairs, which no column can hold, are escaped."""
+    return LONE_SURROGATES.sub(lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
+def is_of_type(value: object, kind: str) -> bool:
+    """Whether a value has a type of JSON schema; a number without a fraction is an integer."""
+    if kind in ("number", "integer"):
+        whole = isinstance(value, int) or isinstance(value, float) and value.is_integer()
+        return not isinstance(value, bool) and (whole or kind == "number" and isinstance(value, float))
+    return isinstance(value, TYPES[kind])
+
+
+def schema_error(value: object, schema: dict | bool, path: str = "$") -> str | None:
     """The first place where ``value`` breaks ``schema``, or None.
 
-    Knows ``type``, ``enum``, ``required``, ``properties``, ``additionalProperties: false``, ``items``, ``minimum`` and
-    ``maximum``; other keywords are not looked at.
+    Knows ``type`` (one or a list), ``enum``, ``required``, ``properties``, ``additionalProperties: false``, ``items``, ``minimum``
+    and ``maximum``, and the schemas ``true`` and ``false``; other keywords are not looked at.
     """
-    kind = schema.get("type")
+    if isinstance(schema, bool):
+        return None if schema else f"{path}: not allowed"
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(is_of_type(value, kind) for kind in kinds):
+        return f"{path}: not of type {' or '.join(kinds)}"
     number = isinstance(value, (int, float)) and not isinstance(value, bool)
-    fits = (number and (kind == "number" or float(value).is_integer()) if kind in ("number", "integer")
-            else kind is None or isinstance(value, TYPES[kind]))
-    if not fits:
-        return f"{path}: not of type {kind}"
     if "enum" in schema and value not in schema["enum"]:
         return f"{path}: not one of the allowed values"
     if number and not schema.get("minimum", value) <= value <= schema.get("maximum", value):
@@ -115,15 +129,20 @@ def _serialise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             try:
                 value = json.loads(arguments or "{}")
                 text = canonical_json(value)
-            except (ValueError, RecursionError) as e:
+            except ValueError as e:
                 value, text, state, error = None, None, "bad_json", type(e).__name__
+            except RecursionError:
+                value, text, state = None, None, "too_deep"
             if state == "ok" and schema is None:
                 state = "unknown_tool"
             elif state == "ok":
-                if schema not in schemas:
-                    schemas[schema] = json.loads(schema)
-                if error := schema_error(value, schemas[schema]):
-                    state = "bad_arguments"
+                try:
+                    if schema not in schemas:
+                        schemas[schema] = json.loads(schema)
+                    if error := schema_error(value, schemas[schema]):
+                        state, error = "bad_arguments", escaped(error)
+                except (ValueError, TypeError, AttributeError, KeyError) as e:  # the schema is not one
+                    state, error = "bad_schema", type(e).__name__
             if state == "ok" and place > 1:
                 state = "repeated_id"
             elif state == "ok" and step is None:
@@ -150,7 +169,8 @@ def format_chats(messages: DataFrame, calls: DataFrame, results: DataFrame,
     (JSON text), ``needs`` (ids of calls whose results it uses).  ``results``: ``conv_id``, ``call_id``, ``content``.
     ``tools``: ``name``, ``schema`` (JSON text).
 
-    ``status`` is ok, or for a call ``bad_json``, ``unknown_tool``, ``bad_arguments``, ``repeated_id``, ``circular`` or ``unanswered`` (the
+    ``status`` is ok, or for a call ``bad_json``, ``too_deep`` (nested beyond what Python reads), ``unknown_tool``, ``bad_schema``,
+    ``bad_arguments``, ``repeated_id``, ``circular`` or ``unanswered`` (the
     first that holds), or for a result ``orphan`` without a call or ``repeated_id``.  Of different calls with one id
     in a conversation the one of the smallest turn is linked, and of different results the smallest text.  The others
     are kept as ``repeated_id``, linked to nothing, as results do not tell their turn.  Equal calls and equal results

@@ -27,6 +27,7 @@ from feedworks.session import shared_root
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 SMALLEST_REVISIT = 1000
 PACKAGE_BYTES = 1 << 30
+MOST_TASKS = 10_000
 RANGE_BYTES = 4 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -180,8 +181,9 @@ def read_packages(packages: DataFrame, with_payload: bool = False) -> DataFrame:
                     at += n
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    ranges = packages.select("path").mapInArrow(_ranges, "path string, start long, lengths array<long>")
-    return ranges.repartition("path", "start").mapInArrow(
+    ranges = checkpointed(packages.select("path").mapInArrow(_ranges, "path string, start long, lengths array<long>"))
+    # The list is small, so without a number of its own it would end up in one task.
+    return ranges.repartition(min(max(ranges.count(), 1), MOST_TASKS), "path", "start").mapInArrow(
         run, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
              + ", url string, payload binary" * with_payload)
 

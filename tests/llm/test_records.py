@@ -124,3 +124,22 @@ def test_calls_and_results_with_repeated_ids_are_kept(spark):
                     ("call_0", 2, "repeated_id"), ("call_0", 3, "repeated_id")]
     returned = {json.loads(r["json"])["content"]: r["status"] for r in rows if r["part"] == tool_calls.RESULT}
     assert returned == {"x": "ok", "y": "repeated_id", None: "repeated_id"} and len(rows) == 8
+
+
+def test_unusual_schemas_and_arguments_get_a_status(spark):
+    """All tools and calls are made up."""
+    schemas = {"either": {"properties": {"n": {"type": ["integer", "null"]}}}, "any": {"properties": {"n": True}},
+               "none": {"properties": {"n": False}}, "whole": {"properties": {"n": {"type": "integer"}}},
+               "odd": {"properties": {"n": {"type": "whatever"}}}, "list": []}
+    tools = [(name, json.dumps(schema)) for name, schema in schemas.items()] + [("broken", "{")]
+    asked = {("either", "null"): "ok", ("either", '"x"'): "bad_arguments", ("any", "[1]"): "ok", ("none", "1"): "bad_arguments",
+             ("whole", "9" * 400): "ok", ("whole", "2.5"): "bad_arguments", ("whole", "true"): "bad_arguments",
+             ("any", r'"\ud800"'): "ok", ("odd", "1"): "bad_schema", ("list", "1"): "bad_schema", ("broken", "1"): "bad_schema",
+             ("any", "[" * 90_000 + "]" * 90_000): "too_deep", ("any", "1" + "0" * 5000): "bad_json"}
+    calls = [(1, 1, str(k), name, f'{{"n":{n}}}', None) for k, (name, n) in enumerate(asked)]
+    rows = tool_calls.format_chats(
+        spark.createDataFrame([], "conv_id long, turn long, role string, text string"), spark.createDataFrame(calls, CALLS),
+        spark.createDataFrame([(1, c[2], "") for c in calls], "conv_id long, call_id string, content string"),
+        spark.createDataFrame(tools, "name string, schema string")).filter("part = 1").collect()
+    assert {int(r["call_id"]): r["status"] for r in rows} == dict(enumerate(asked.values()))
+    assert all(json.loads(r["json"])["id"] == r["call_id"] for r in rows if r["status"] == "ok" and r["call_id"] != "4")

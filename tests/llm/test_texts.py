@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -208,6 +209,50 @@ def test_every_known_license_is_found_and_copyleft_is_known(spark):
     assert [got[k] for k in range(len(rows))] == [name for name, _ in rows]
 
 
+def test_licenses_are_found_however_signed_and_wrapped(spark):
+    """The signatures are made up."""
+    known = license_scan.known_licenses(spark)
+    texts = {r["license_id"]: r["text"] for r in known.collect()}
+    rows = [(name, f"{sign} 2020 Someone\n\n{texts[name]}") for name in ("MIT", "ISC")
+            for sign in ("©", "(c)", "Copyright:", "Copyright (c)", "* Copyright ©")]
+    for name in ("GFDL-1.2", "GFDL-1.3", "GPL-3.0", "Apache-2.0", "MPL-2.0"):
+        for width in (50, 200):
+            parts = re.split(r"\n\s*\n", texts[name])  # long paragraphs only, as headings keep their lines
+            wrapped = [textwrap.fill(p, width) if len(p) > 250 else p for p in parts]
+            rows.append((name, "\n\n".join(wrapped)))
+    docs = spark.createDataFrame([(k, t) for k, (_, t) in enumerate(rows)], "doc_id long, text string")
+    got = {r["doc_id"]: r["license_id"] for r in license_scan.find_licenses(docs, known).collect()}
+    assert [got[k] for k in range(len(rows))] == [name for name, _ in rows]
+
+
+def test_cosines_with_examples_equal_a_plain_computation(spark):
+    """Made-up texts; blocks of examples are skipped, but never one that holds a nearest example."""
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefgh", k=rng.randint(2, 8))) for _ in range(400)]
+    texts = {k: " ".join(rng.choices(words[:rng.choice([40, 400])], k=rng.randint(1, 90))) for k in range(400)}
+    docs = spark.createDataFrame([*texts.items(), (1000, None), (1001, "zzz")], "doc_id long, text string")
+    known = {k: int(k % 3 == 0) for k in range(300)}
+    index = toxicity.fit(docs, spark.createDataFrame(list(known.items()), "doc_id long, toxic int"))
+    counts = {k: toxicity.term_counts(texts[k]) for k in index.ids.tolist()}
+    clean = [c for k, c in counts.items() if not known[k]]
+    seen = collections.Counter(term for c in clean for term in c)
+    terms = set().union(*counts.values())
+
+    def vector(text):
+        weights = {t: (1 + np.log(n)) * np.log(1 + len(clean) / (1 + seen[t]))
+                   for t, n in toxicity.term_counts(text).items() if t in terms}
+        length = np.sqrt(sum(w * w for w in weights.values()))
+        return {t: w / length for t, w in weights.items()}
+
+    examples = {k: vector(texts[k]) for k in counts}
+    for k in range(300, 400):
+        mine = vector(texts[k])
+        want = sorted((sum(w * theirs.get(t, 0) for t, w in mine.items()) for theirs in examples.values()), reverse=True)
+        places, near = index.nearest(texts[k])
+        assert np.allclose(near, [w for w in want[:toxicity.NEIGHBOURS] if w > 0], atol=1e-5)
+    assert len(counts) > 200 and len(index.nearest("zzz")[0]) == len(index.nearest(None)[0]) == 0
+
+
 def test_toxicity_on_held_out_documents(spark):
     """Made-up texts; three invented words stand for toxic ones."""
     rng = random.Random(6)
