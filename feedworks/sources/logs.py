@@ -13,6 +13,8 @@ ACCESS_PATTERN = (r"^(\S+) \S+ \S+ \[" + _TIME + r"\] "
                   r'"([^" ]+) ([^" ]+) ([^" ]+)" (\d{3}) (\d+|-)'
                   r'(?: "[^"]*" "[^"]*")?(?: (\d+(?:\.\d+)?))?[ \t]*\z')
 _TIME_PART = r"^\S+ \S+ \S+ \[" + _TIME + r"\]"
+# What follows the request: bytes and response time are well formed on their own.
+_END_PART = r'" \d{3} (\d+|-)(?: "[^"]*" "[^"]*")?(?: (\d+(?:\.\d+)?))?[ \t]*\z'
 _REQUEST_PART = r'^\S+ \S+ \S+ \[[^\]]*\] "([^" ]+) ([^" ]+) ([^" ]+)"'
 
 
@@ -24,8 +26,8 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
     """One row per line: client_ip, ts (UTC), log_date (local date as written), method, path,
     status, bytes ('-' is 0) and response_time_ms (NULL when absent).
 
-    A line that does not parse whole keeps status, bytes and response time NULL; its client,
-    time and request are still filled when their own parts are well formed.
+    A line that does not parse whole keeps status NULL; everything else is still filled where its own
+    part is well formed.
     """
     line = F.col("line")
     full = line.rlike(ACCESS_PATTERN)
@@ -34,8 +36,7 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
                              _opt(line, _TIME_PART, 3))
     has_time = line.rlike(_TIME_PART)
     client = F.regexp_extract(line, r"^([^ ]+) ", 1)
-    bytes_txt = F.regexp_extract(line, ACCESS_PATTERN, 9)
-    rt = F.regexp_extract(line, ACCESS_PATTERN, 10)
+    bytes_txt, rt = _opt(line, _END_PART, 1), _opt(line, _END_PART, 2)
     return lines.select(
         "log_file", "line_no",
         F.nullif(client, F.lit("")).alias("client_ip"),
@@ -46,9 +47,8 @@ def parse_access_log(lines: DataFrame) -> DataFrame:
         _opt(line, _REQUEST_PART, 1).alias("method"),
         _opt(line, _REQUEST_PART, 2).alias("path"),
         F.when(full, F.regexp_extract(line, ACCESS_PATTERN, 8).try_cast("int")).alias("status"),
-        F.when(full, F.when(bytes_txt == "-", F.lit(0)).otherwise(bytes_txt.try_cast("bigint")))
-         .cast("bigint").alias("bytes"),
-        F.when(full & (rt != ""), rt.try_cast("double")).alias("response_time_ms"),
+        F.when(bytes_txt == "-", F.lit(0)).otherwise(bytes_txt.try_cast("bigint")).cast("bigint").alias("bytes"),
+        F.nullif(rt, F.lit("")).try_cast("double").alias("response_time_ms"),
     )
 
 
