@@ -32,6 +32,8 @@ SHARED = 0.1  # terms in a larger share of the examples have block maxima
 BLOCK = 16  # examples in a block
 STEP = 8  # blocks looked into at once
 SLICES = 16
+ROWS = 500  # texts whose results are held at once
+CACHED_WORDS = 150_000
 PRIOR_VOTES = 0.2
 THRESHOLD = 0.3
 
@@ -110,7 +112,7 @@ class ExampleIndex:
 
     def vector(self, text: str | None) -> Vector:
         """Numbers of the known terms in the text and their weights, as a vector of length 1."""
-        if len(self.known) > 500_000:
+        if len(self.known) > CACHED_WORDS:
             self.known.clear()
         words = Counter(WORD.findall((text or "").lower()))
         hits = list(map(self.known.__getitem__, words))
@@ -289,22 +291,21 @@ def score_texts(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     share of toxic examples without terms and no evidence.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-                       F.col("text").alias("text"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    text = next(k for k, c in enumerate(docs.columns) if c.lower() == "text")
     kind = rows.schema["row"].dataType.simpleString()
-    evidence = pa.list_(pa.struct([("doc_id", pa.int64()), ("toxic", pa.int32()),
-                                   ("similarity", pa.float64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = shared.value
-        for batch in batches:
-            scores, near = [], []
-            for score, places, cosines in map(index.score, batch.column(1).to_pylist()):
-                scores.append(score)
-                near.append([{"doc_id": int(index.ids[k]), "toxic": int(index.labels[k]),
-                              "similarity": float(c)} for k, c in zip(places, cosines)])
+        for batch in (b.slice(k, ROWS) for b in batches for k in range(0, b.num_rows, ROWS)):
+            scores, places, near = zip(*(index.score(t.as_py()) for t in batch.column(0).flatten()[text]))
+            found = np.concatenate(places).astype(np.int64)
+            evidence = pa.StructArray.from_arrays(
+                [pa.array(index.ids[found]), pa.array(index.labels[found].astype(np.int32)), pa.array(np.concatenate(near))],
+                ["doc_id", "toxic", "similarity"])
+            ends = pa.array(np.cumsum([0, *map(len, places)]), pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(scores, pa.float64()), pa.array(near, evidence)],
+                [batch.column(0), pa.array(scores, pa.float64()), pa.ListArray.from_arrays(ends, evidence)],
                 ["row", "score", "evidence"])
 
     return rows.mapInArrow(run, f"row {kind}, score double, "
