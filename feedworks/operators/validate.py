@@ -24,30 +24,27 @@ def validate_csv_shape(lines: DataFrame, widths: dict[str, int] = DECLARED_WIDTH
     """One row per file: header width, status (BAD_HEADER, RAGGED or OK), the number of rows
     whose field count differs from the header's and the first such line.
 
-    Counting is quote-aware after BOM and CR removal; blank lines are not rows.  The per-line
-    counts are aggregated per file with partial aggregation, so a large file is checked by
-    many tasks.
+    Counting is quote-aware after BOM and CR removal; blank lines are not rows.  The lines are read
+    once and aggregated per file and field count, so a large file is checked by many tasks; what
+    is left is a few rows per file.
     """
-    cleaned = lines.select("file_path", "line_no",
-                           strip_bom_crlf("line", "line_no").alias("line"))
-    counted = cleaned.select("file_path", "line_no", is_blank("line").alias("blank"),
-                             field_count("line", sep).alias("n"))
-    header = (counted.filter(F.col("line_no") == 1)
-                     .select("file_path", F.col("n").cast("int").alias("header_cols")))
-    rows = counted.filter((F.col("line_no") > 1) & ~F.col("blank"))
-    bad = (rows.join(header, "file_path")
-               .groupBy("file_path")
-               .agg(F.count_if(F.col("n") != F.col("header_cols")).alias("n_bad_rows"),
-                    F.min(F.when(F.col("n") != F.col("header_cols"), F.col("line_no")))
-                     .alias("first_bad_line")))
-    files = lines.select("file_path").distinct()
-    out = (files.join(header, "file_path", "left").join(bad, "file_path", "left")
-                .withColumn("n_bad_rows", F.coalesce("n_bad_rows", F.lit(0)).cast("bigint"))
-                .withColumn("_w", declared_width("file_path", widths)))
-    status = (F.when(F.col("_w").isNotNull() & (F.col("_w") != F.col("header_cols")), "BAD_HEADER")
+    cleaned = lines.select("file_path", "line_no", strip_bom_crlf("line", "line_no").alias("line"))
+    n = field_count("line", sep).cast("int")
+    is_row = (F.col("line_no") > 1) & ~is_blank("line")
+    widths_seen = (cleaned.groupBy("file_path", n.alias("n"))
+                          .agg(F.count_if(F.col("line_no") == 1).alias("headers"), F.count_if(is_row).alias("rows"),
+                               F.min(F.when(is_row, F.col("line_no"))).alias("first")))
+    files = widths_seen.groupBy("file_path").agg(
+        F.max(F.when(F.col("headers") > 0, F.col("n"))).alias("header_cols"),
+        F.collect_list(F.struct("n", "rows", "first")).alias("seen"))
+    bad = F.filter("seen", lambda s: s["n"] != F.col("header_cols"))
+    declared = declared_width("file_path", widths)
+    status = (F.when(declared != F.col("header_cols"), "BAD_HEADER")
                .when(F.col("n_bad_rows") > 0, "RAGGED").otherwise("OK"))
-    return out.select("file_path", "header_cols", status.alias("status"), "n_bad_rows",
-                      "first_bad_line")
+    return (files.withColumn("n_bad_rows", F.coalesce(
+                     F.aggregate(bad, F.lit(0).cast("bigint"), lambda total, s: total + s["rows"]), F.lit(0)))
+                 .withColumn("first_bad_line", F.array_min(F.transform(bad, lambda s: s["first"])))
+                 .select("file_path", "header_cols", status.alias("status"), "n_bad_rows", "first_bad_line"))
 
 
 def profile_files(lines: DataFrame, listing: DataFrame | None = None) -> DataFrame:

@@ -86,28 +86,22 @@ def api_feed_collect(spark: SparkSession, root: str) -> DataFrame:
     """Records read by following each request's paging, retry and envelope rules.
 
     Writes one JSON array per request into an incoming zone and a report of the requests that
-    ended at a failed page; returns the record rows.  The paging state is computed once and
-    cached; the two outputs are written concurrently.
+    ended at a failed page; returns the record rows.  Pages are parsed once and cached; the
+    outputs are written concurrently.
     """
     out = run_folder(spark, "api_feed_collect")
-    state = api.collect_requests(read_table(spark, root, "api_pages")).persist()
-    recs = api.request_records(state)
-    arrays = (recs.groupBy(*api.REQUEST)
-                  .agg(F.array_sort(F.collect_list(F.struct("page", "position", "record")))
-                        .alias("r"))
-                  .select(F.concat(F.lit("incoming/"), F.col("vendor"), F.lit("_"),
-                                   F.col("endpoint"), F.lit("_"), F.col("scope"), F.lit("_"),
-                                   F.date_format("req_date", "yyyyMMdd"), F.lit(".json"))
-                           .alias("file_path"),
-                          F.concat(F.lit("["), F.array_join(F.transform("r", lambda x: x.record),
-                                                            ","), F.lit("]")).alias("doc")))
-    failed = api.request_failures(state)
+    pages = read_table(spark, root, "api_pages")
+    found = api.successful_pages(pages).persist()
+    read = api.pages_read(pages, found)
+    path = F.concat(F.lit("incoming/"), F.concat_ws("_", "vendor", "endpoint", "scope",
+                                                    F.date_format("req_date", "yyyyMMdd")), F.lit(".json"))
+    arrays = api.request_documents(read).select(path.alias("file_path"), "doc")
     run_concurrently([
         lambda: arrays.write.mode("overwrite").parquet(f"{out}/incoming"),
-        lambda: failed.write.mode("overwrite").parquet(f"{out}/failed_requests"),
-        lambda: recs.write.mode("overwrite").parquet(f"{out}/records"),
+        lambda: api.request_failures(read).write.mode("overwrite").parquet(f"{out}/failed_requests"),
+        lambda: api.request_records(read).write.mode("overwrite").parquet(f"{out}/records"),
     ])
-    state.unpersist()
+    found.unpersist()
     return spark.read.parquet(f"{out}/records")
 
 
@@ -130,12 +124,13 @@ def typed_order_view(spark: SparkSession, root: str) -> DataFrame:
 
 
 def profile_drop_files(spark: SparkSession, root: str) -> DataFrame:
-    """Line count, data rows, size and empty flag of every waiting file."""
-    lines = read_table(spark, root, "drop_lines")
-    files = read_table(spark, root, "file_listing")
-    p = F.col("path")
-    listed = files.filter(p.startswith("incoming/") & (p.endswith(".csv") | p.endswith(".txt")))
-    return profile_files(lines, listed)
+    """Line count, data rows, size and empty flag of every waiting file.
+
+    A file waits if it has lines or is listed as a .csv or .txt file of the incoming zone.
+    """
+    profiles = profile_files(read_table(spark, root, "drop_lines"), read_table(spark, root, "file_listing"))
+    waiting = F.col("path").startswith("incoming/") & F.col("path").rlike(r"\.(csv|txt)\z")
+    return profiles.filter(waiting | (F.col("n_lines") > 0))
 
 
 def validate_csv_shape(spark: SparkSession, root: str) -> DataFrame:

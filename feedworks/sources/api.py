@@ -8,7 +8,7 @@ attempt (which fails the request, keeping earlier pages).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.functions.jsontext import envelope_udf
@@ -36,72 +36,64 @@ def page_size_table(spark: SparkSession, sizes: dict[tuple[str, str], int] = PAG
                                  "vendor string, endpoint string, page_size int")
 
 
-def collect_requests(pages: DataFrame, sizes: dict[tuple[str, str], int] = PAGE_SIZES,
-                     max_pages: int = MAX_PAGES, keys: list[str] = ENVELOPE_KEYS) -> DataFrame:
-    """Pages each request actually reads, with their records and the request outcome.
+def successful_pages(pages: DataFrame, max_pages: int = MAX_PAGES,
+                     keys: list[str] = ENVELOPE_KEYS) -> DataFrame:
+    """One row per page with a successful attempt: the request, ``page``, and the ``records`` of
+    the first such attempt."""
+    tried = pages.filter((F.col("http_status") == 200) & F.col("page").between(1, max_pages))
+    return (tried.groupBy(*REQUEST, "page").agg(F.min_by("body", "attempt").alias("body"))
+                 .select(*REQUEST, "page", envelope_udf(keys)("body").alias("records")))
 
-    Returns ``vendor, endpoint, scope, req_date, page, records, failed_page`` where
-    ``failed_page`` is the page that ended the request with an error (NULL when none), repeated
-    on every row of the request.  Pages are per request, so the window sorts one request's pages
-    (at most ``max_pages`` rows) in a task.
+
+def pages_read(requests: DataFrame, found: DataFrame,
+               sizes: dict[tuple[str, str], int] = PAGE_SIZES,
+               max_pages: int = MAX_PAGES) -> DataFrame:
+    """One row per page that each of ``requests`` reads: the request, ``page`` and ``records``.
+
+    ``found`` comes from ``successful_pages``.  Pages are read from 1 while they are full.  A page
+    that is not in ``found`` ends its request with an error, whether its attempts failed or it was
+    never recorded; its records are NULL.  How far to read is decided from page numbers and record
+    counts alone, then the records are joined.
     """
-    spark = pages.sparkSession
-    attempts = pages.filter(F.col("page").between(1, max_pages)).select(
-        *REQUEST, "page", "attempt", "http_status", "body")
-    ok = (attempts.filter(F.col("http_status") == 200)
-                  .groupBy(*REQUEST, "page").agg(F.min("attempt").alias("attempt")))
-    best = ok.join(attempts, [*REQUEST, "page", "attempt"]).dropDuplicates([*REQUEST, "page"])
-    with_recs = best.withColumn("records", envelope_udf(keys)("body")).drop("body")
-    all_pages = attempts.select(*REQUEST, "page").distinct()
-    sized = F.broadcast(page_size_table(spark, sizes))
-    pages_state = (all_pages.join(with_recs, [*REQUEST, "page"], "left")
-                   .join(sized, ["vendor", "endpoint"], "left")
-                   .withColumn("n", F.size("records")))
-    w = Window.partitionBy(*REQUEST).orderBy("page")
-    # A page ends the request when it failed, was short or empty, or is the last allowed.
-    ends = (F.col("records").isNull() | (F.col("n") == 0)
-            | (F.col("page_size").isNotNull() & (F.col("n") < F.col("page_size")))
-            | (F.col("page") >= max_pages))
-    staged = (pages_state
-              .withColumn("expected", F.row_number().over(w))
-              .withColumn("ends", ends)
-              .withColumn("ended_before", F.coalesce(
-                  F.max(F.col("ends").cast("int")).over(
-                      w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))))
-    # Pages are read in order from 1: a gap (a missing page number) is a failed page too.
-    read = staged.filter((F.col("ended_before") == 0))
-    gap = F.col("page") != F.col("expected")
-    first_gap = F.min(F.when(gap, F.col("expected"))).over(Window.partitionBy(*REQUEST))
-    read = read.withColumn("first_gap", first_gap).filter(
-        F.col("first_gap").isNull() | (F.col("page") < F.col("first_gap")))
-    failed = F.min(F.when(F.col("records").isNull(), F.col("page"))).over(
-        Window.partitionBy(*REQUEST))
-    return (read.withColumn("failed_page", F.coalesce(failed, F.col("first_gap")))
-                .select(*REQUEST, "page", "records", "failed_page"))
-
-
-def request_records(state: DataFrame) -> DataFrame:
-    """Record rows of a paging state from ``collect_requests``."""
-    return (state.filter(F.col("records").isNotNull())
-            .select(*REQUEST, "page", F.posexplode("records").alias("pos", "record"))
-            .select(*REQUEST, "page", (F.col("pos") + 1).cast("int").alias("position"),
-                    "record"))
-
-
-def request_failures(state: DataFrame) -> DataFrame:
-    """Requests of a paging state that ended at a page without a successful attempt."""
-    return (state.filter(F.col("failed_page").isNotNull())
-            .select(*REQUEST, "failed_page").distinct())
-
-
-def collect_api_records(pages: DataFrame, **kw) -> DataFrame:
+    size = page_size_table(requests.sparkSession, sizes)
+    n = F.size("records")
+    full = (found.select(*REQUEST, "page", n.alias("n")).join(F.broadcast(size), ["vendor", "endpoint"], "left")
+                 .filter((F.col("n") > 0) & (F.col("n") >= F.coalesce("page_size", F.lit(1)))
+                         & (F.col("page") < max_pages))
+                 .groupBy(*REQUEST).agg(F.sort_array(F.collect_list("page")).alias("full")))
+    unbroken = F.size(F.filter("full", lambda page, i: page == i + 1))
+    last = F.coalesce(F.when(F.col("full").isNotNull(), unbroken), F.lit(0)) + 1
+    return (requests.select(*REQUEST).distinct().join(full, REQUEST, "left")
+                    .select(*REQUEST, F.explode(F.sequence(F.lit(1), last)).alias("page"))
+                    .join(found, [*REQUEST, "page"], "left"))
+
+
+def request_records(read: DataFrame) -> DataFrame:
+    """One row per record of ``pages_read``: request, page, position from 1, compact JSON record."""
+    return (read.select(*REQUEST, "page", F.posexplode("records").alias("pos", "record"))
+                .select(*REQUEST, "page", (F.col("pos") + 1).cast("int").alias("position"), "record"))
+
+
+def request_failures(read: DataFrame) -> DataFrame:
+    """Requests of ``pages_read`` that ended at a page without a successful attempt."""
+    return read.filter(F.col("records").isNull()).select(*REQUEST, F.col("page").alias("failed_page"))
+
+
+def request_documents(read: DataFrame) -> DataFrame:
+    """One JSON array per request of ``pages_read`` with all its records, ``[]`` if it has none."""
+    pages = F.sort_array(F.collect_list(F.struct("page", F.coalesce("records", F.array()).alias("records"))))
+    records = F.array_join(F.flatten(F.transform(pages, lambda x: x.records)), ",")
+    return read.groupBy(*REQUEST).agg(F.concat(F.lit("["), records, F.lit("]")).alias("doc"))
+
+
+def collect_api_records(pages: DataFrame, **rules) -> DataFrame:
     """One row per record read: request, page, position from 1, compact JSON record."""
-    return request_records(collect_requests(pages, **kw))
+    return request_records(pages_read(pages, successful_pages(pages), **rules))
 
 
-def failed_requests(pages: DataFrame, **kw) -> DataFrame:
+def failed_requests(pages: DataFrame, **rules) -> DataFrame:
     """Requests that ended at a page without a successful attempt."""
-    return request_failures(collect_requests(pages, **kw))
+    return request_failures(pages_read(pages, successful_pages(pages), **rules))
 
 
 PAGES_SCHEMA = ("vendor string, endpoint string, scope string, req_date date, page int, "
@@ -119,7 +111,7 @@ def fetch_pages(requests: DataFrame, fetch_page, sizes: dict[tuple[str, str], in
     by hash; each task walks its requests' pages from 1, retries a failed page once after
     ``retry_wait`` seconds, waits ``pause`` seconds between pages, and stops after a short or
     empty page, a page failing twice, or ``max_pages``.  Every attempt becomes a row, so the
-    result feeds ``collect_requests`` and ``unwrap_envelope`` unchanged.
+    result feeds ``successful_pages`` and ``unwrap_envelope`` unchanged.
     """
     import datetime as dt
     import time

@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from feedworks.queries import files
+from feedworks.sources import api
 
 from conftest import data_root
 from test_feeds_brute_force import dump, parse_exact, table
@@ -148,7 +149,6 @@ def test_fixed_width_comma_option(spark):
 
 
 def test_fetch_pages_follows_paging_rules(spark):
-    from feedworks.sources import api
     calls = {}
 
     def made_up_fetcher(vendor, endpoint, scope, req_date, page):
@@ -168,14 +168,42 @@ def test_fetch_pages_follows_paging_rules(spark):
     reqs = spark.createDataFrame(
         [("v", "e", s, dt.date(2024, 3, 1)) for s in ("full", "flaky", "down")],
         "vendor string, endpoint string, scope string, req_date date")
-    pages = api.fetch_pages(reqs, made_up_fetcher, sizes={("v", "e"): 2}, retry_wait=0, pause=0,
+    sizes = {("v", "e"): 2}
+    pages = api.fetch_pages(reqs, made_up_fetcher, sizes=sizes, retry_wait=0, pause=0,
                             partitions=1).persist()
     got = sorted((r.scope, r.page, r.attempt, r.http_status) for r in pages.collect())
     assert got == [("down", 1, 1, 503), ("down", 1, 2, 503), ("flaky", 1, 1, 503),
                    ("flaky", 1, 2, 200), ("full", 1, 1, 200), ("full", 2, 1, 200),
                    ("full", 3, 1, 200)]
-    recs = sorted((r.scope, r.page, r.position) for r in api.collect_api_records(pages).collect())
+    recs = sorted((r.scope, r.page, r.position) for r in api.collect_api_records(pages, sizes=sizes).collect())
     assert recs == [("flaky", 1, 1), ("full", 1, 1), ("full", 1, 2), ("full", 2, 1),
                     ("full", 2, 2), ("full", 3, 1)]
-    failed = [r.scope for r in api.failed_requests(pages).collect()]
+    failed = [r.scope for r in api.failed_requests(pages, sizes=sizes).collect()]
     assert failed == ["down"]
+
+
+def test_every_failed_request_is_reported(spark):
+    # Made-up pages of two records each; a request is named after what is wrong with it.
+    day = dt.date(2024, 3, 1)
+
+    def body(n):
+        return '{"data": [' + ",".join(str(k) for k in range(n)) + "]}"
+
+    recorded = [("complete", 1, 1, 200, body(2)), ("complete", 2, 1, 200, body(1)), ("complete", 3, 1, 503, "down"),
+                ("first page missing", 2, 1, 200, body(2)),
+                ("ends after a full page", 1, 1, 200, body(2)), ("ends after a full page", 2, 1, 200, body(2)),
+                ("gap", 1, 1, 200, body(2)), ("gap", 3, 1, 200, body(1)),
+                ("failed twice", 1, 1, 503, "down"), ("failed twice", 1, 2, 503, "down"),
+                ("empty", 1, 1, 503, "down"), ("empty", 1, 2, 200, body(0)),
+                ("last allowed page", 1, 1, 200, body(2)), ("last allowed page", 2, 1, 200, body(2)),
+                ("last allowed page", 3, 1, 200, body(2)), ("last allowed page", 4, 1, 200, body(2))]
+    pages = spark.createDataFrame([("v", "e", r[0], day, *r[1:]) for r in recorded],
+                                  "vendor string, endpoint string, scope string, req_date date, page int, "
+                                  "attempt int, http_status int, body string")
+    read = api.pages_read(pages, api.successful_pages(pages, 3), {("v", "e"): 2}, 3)
+    failed = {r["scope"]: r["failed_page"] for r in api.request_failures(read).collect()}
+    assert failed == {"first page missing": 1, "ends after a full page": 3, "gap": 2, "failed twice": 1}
+    docs = {r["scope"]: r["doc"] for r in api.request_documents(read).collect()}
+    assert docs == {"complete": "[0,1,0]", "first page missing": "[]", "ends after a full page": "[0,1,0,1]",
+                    "gap": "[0,1]", "failed twice": "[]", "empty": "[]", "last allowed page": "[0,1,0,1,0,1]"}
+    assert api.request_records(read).count() == 3 + 4 + 2 + 6
