@@ -35,16 +35,21 @@ def scan_log_patterns(lines: DataFrame, phrases: list[str] = ALARM_PHRASES,
         "log_file", "pattern", "line_no", "line", F.col("hits_total").cast("bigint"))
 
 
-def error_bursts(events: DataFrame, window: str = "15 minutes", max_errors: int = 10,
+def burst_counts(events: DataFrame, window: str = "15 minutes",
                  phrases: list[str] = ALARM_PHRASES) -> DataFrame:
-    """Per (file, aligned window): ERROR lines, WARN lines and lines hitting a phrase; windows
-    with any of them are kept, and alert when a phrase hit or more than ``max_errors`` errors."""
+    """Per (file, aligned window): ERROR lines, WARN lines and lines hitting a phrase."""
     timed = events.filter(F.col("ts").isNotNull())
-    agg = (timed.groupBy("log_file", F.window("ts", window).start.alias("window_start"))
-                .agg(F.count_if(F.col("level") == "ERROR").alias("n_errors"),
-                     F.count_if(F.col("level") == "WARN").alias("n_warnings"),
-                     F.count_if(F.size(phrase_hits("line", phrases)) > 0).alias("n_hits")))
-    return burst_rows(agg, max_errors)
+    return (timed.groupBy("log_file", F.window("ts", window).start.alias("window_start"))
+                 .agg(F.count_if(F.col("level") == "ERROR").alias("n_errors"),
+                      F.count_if(F.col("level") == "WARN").alias("n_warnings"),
+                      F.count_if(F.size(phrase_hits("line", phrases)) > 0).alias("n_hits")))
+
+
+def error_bursts(events: DataFrame, window: str = "15 minutes", max_errors: int = 10,
+                 phrases: list[str] = ALARM_PHRASES) -> DataFrame:
+    """The windows of ``burst_counts`` with any such line; they alert when a phrase hit or more
+    than ``max_errors`` errors."""
+    return burst_rows(burst_counts(events, window, phrases), max_errors)
 
 
 def burst_rows(agg: DataFrame, max_errors: int = 10) -> DataFrame:

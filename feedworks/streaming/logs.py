@@ -1,28 +1,26 @@
 """Streaming pipeline-log monitors: alarm-phrase samples and error-burst windows.
 
 Log segments land as Parquet with ``(log_file, line_no, line)``; a log file may arrive in
-several segments.  Phrase samples keep, per (file, phrase), the five smallest hits and the hit
-count in bounded keyed state.  Burst windows are an event-time aggregation with a watermark;
-each window is emitted once, when it closes.
+several segments, in any order and however late.  Each micro-batch is reduced by the batch
+operators and merged into a result table by key, so a late line corrects the row it belongs to.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from feedworks.operators.alerts import burst_rows, phrase_hits
-from feedworks.shipping import ship_by_value
+from feedworks.operators.alerts import burst_counts, burst_rows, scan_log_patterns
 from feedworks.sources.logs import parse_pipeline_log, pipeline_lines
 from feedworks.specs import ALARM_PHRASES
-from feedworks.streaming.sinks import epoch_writer, latest_per_key, read_epochs, run_available
+from feedworks.streaming.sinks import merged_rows, merging_writer, run_available
 
 SEGMENT_SCHEMA = "log_file string, line_no bigint, line string"
-SAMPLE_STATE = "line_nos array<bigint>, lines array<string>, total bigint"
-SAMPLE_OUT = ("log_file string, pattern string, line_nos array<bigint>, lines array<string>, "
-              "hits_total bigint")
+SAMPLES = 5
+SAMPLE_ROWS = ("log_file string, pattern string, hits_total bigint, "
+               "samples array<struct<line_no: bigint, line: string>>")
+BURST_ROWS = ("log_file string, window_start timestamp, n_errors bigint, n_warnings bigint, "
+              "n_hits bigint")
 
 
 def segments(spark: SparkSession, segments_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -30,69 +28,49 @@ def segments(spark: SparkSession, segments_dir: str, files_per_batch: int = 1) -
                  .parquet(segments_dir))
 
 
-def _merge_samples(key, pdfs, state, samples: int = 5):
-    log_file, pattern = key
-    if state.exists:
-        nos, lines, total = state.get
-        nos, lines = list(nos), list(lines)
-    else:
-        nos, lines, total = [], [], 0
-    for pdf in pdfs:
-        total += len(pdf)
-        nos.extend(int(x) for x in pdf["line_no"])
-        lines.extend(pdf["line"].tolist())
-        order = sorted(range(len(nos)), key=lambda i: nos[i])[:samples]
-        nos, lines = [nos[i] for i in order], [lines[i] for i in order]
-    state.update((nos, lines, total))
-    yield pd.DataFrame({"log_file": [log_file], "pattern": [pattern], "line_nos": [nos],
-                        "lines": [lines], "hits_total": [total]})
+def merge_samples(rows: DataFrame) -> DataFrame:
+    """One row per file and phrase with all hits counted and the first samples kept."""
+    found = F.array_sort(F.flatten(F.collect_list("samples")))
+    return rows.groupBy("log_file", "pattern").agg(F.sum("hits_total").alias("hits_total"),
+                                                   F.slice(found, 1, SAMPLES).alias("samples"))
 
 
 def run_pattern_scan(spark: SparkSession, segments_dir: str, out_dir: str, checkpoint: str,
                      phrases: list[str] = ALARM_PHRASES, files_per_batch: int = 1):
     """Process all landed segments: per (file, phrase) the five first hits and the total."""
-    lines = pipeline_lines(segments(spark, segments_dir, files_per_batch))
-    hits = lines.select("log_file", "line_no", "line",
-                        F.explode(phrase_hits("line", phrases)).alias("pattern"))
-    merged = hits.groupBy("log_file", "pattern").applyInPandasWithState(
-        _merge_samples, SAMPLE_OUT, SAMPLE_STATE, "update", GroupStateTimeout.NoTimeout)
-    builder = merged.writeStream.outputMode("update").foreachBatch(epoch_writer(out_dir))
+    def summary(batch: DataFrame) -> DataFrame:
+        return (scan_log_patterns(pipeline_lines(batch), phrases, SAMPLES).groupBy("log_file", "pattern")
+                .agg(F.first("hits_total").alias("hits_total"),
+                     F.collect_list(F.struct("line_no", "line")).alias("samples")))
+    builder = segments(spark, segments_dir, files_per_batch).writeStream.foreachBatch(
+        merging_writer(out_dir, SAMPLE_ROWS, summary, merge_samples))
     return run_available(builder, checkpoint)
 
 
 def pattern_scan_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current samples per (file, phrase) as one row per sampled line."""
-    latest = latest_per_key(read_epochs(spark, out_dir, SAMPLE_OUT), ["log_file", "pattern"])
-    return (latest.select("log_file", "pattern", "hits_total",
-                          F.arrays_zip("line_nos", "lines").alias("s"))
-                  .select("log_file", "pattern", F.explode("s").alias("s"), "hits_total")
-                  .select("log_file", "pattern", F.col("s.line_nos").alias("line_no"),
-                          F.col("s.lines").alias("line"), "hits_total"))
+    return (merged_rows(spark, out_dir, SAMPLE_ROWS, merge_samples)
+            .select("log_file", "pattern", F.explode("samples").alias("s"), "hits_total")
+            .select("log_file", "pattern", "s.line_no", "s.line", "hits_total"))
 
 
-BURST_OUT = ("log_file string, window_start timestamp, n_errors bigint, n_warnings bigint, "
-             "n_hits bigint")
+def merge_counts(rows: DataFrame) -> DataFrame:
+    """One row per file and window with the counts of all its rows."""
+    return rows.groupBy("log_file", "window_start").agg(
+        *[F.sum(c).alias(c) for c in ("n_errors", "n_warnings", "n_hits")])
 
 
 def run_error_bursts(spark: SparkSession, segments_dir: str, out_dir: str, checkpoint: str,
-                     window: str = "15 minutes", delay: str = "1 hour",
-                     phrases: list[str] = ALARM_PHRASES, files_per_batch: int = 1):
-    """Process all landed segments: closed 15-minute windows per log file."""
-    events = parse_pipeline_log(pipeline_lines(segments(spark, segments_dir, files_per_batch)))
-    agg = (events.filter(F.col("ts").isNotNull()).withWatermark("ts", delay)
-                 .groupBy("log_file", F.window("ts", window).alias("w"))
-                 .agg(F.count_if(F.col("level") == "ERROR").alias("n_errors"),
-                      F.count_if(F.col("level") == "WARN").alias("n_warnings"),
-                      F.count_if(F.size(phrase_hits("line", phrases)) > 0).alias("n_hits"))
-                 .select("log_file", F.col("w.start").alias("window_start"), "n_errors",
-                         "n_warnings", "n_hits"))
-    builder = agg.writeStream.outputMode("append").foreachBatch(epoch_writer(out_dir))
+                     window: str = "15 minutes", phrases: list[str] = ALARM_PHRASES,
+                     files_per_batch: int = 1):
+    """Process all landed segments: counts of every window per log file."""
+    def summary(batch: DataFrame) -> DataFrame:
+        return burst_counts(parse_pipeline_log(pipeline_lines(batch)), window, phrases)
+    builder = segments(spark, segments_dir, files_per_batch).writeStream.foreachBatch(
+        merging_writer(out_dir, BURST_ROWS, summary, merge_counts))
     return run_available(builder, checkpoint)
 
 
 def error_bursts_result(spark: SparkSession, out_dir: str, max_errors: int = 10) -> DataFrame:
-    """Closed windows emitted so far, in the batch form's columns."""
-    return burst_rows(read_epochs(spark, out_dir, BURST_OUT).drop("batch"), max_errors)
-
-
-ship_by_value(__name__)
+    """Windows as the lines so far give them, in the batch form's columns."""
+    return burst_rows(merged_rows(spark, out_dir, BURST_ROWS, merge_counts), max_errors)

@@ -1,72 +1,38 @@
 """Streaming failure-set changes over probe readings arriving in received order.
 
-Readings of a round may arrive hours late, so rounds are held per host in keyed state until the
-event-time watermark (round time minus the allowed delay) passes them; they are then finalized
-in round order and compared with the host's previous finalized round.  State per host is the
-open rounds of the delay window plus the last finalized set.
+Readings of a round may arrive hours or days late.  The failing checks of every round are kept in a
+result table by host and round, to which each micro-batch is merged; changes are read from
+that table in the order of the rounds, so a late reading corrects them.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from feedworks.shipping import ship_by_value
-from feedworks.streaming.sinks import epoch_writer, read_epochs, run_available
+from feedworks.operators.alerts import round_failures, set_change_rows
+from feedworks.streaming.sinks import merged_rows, merging_writer, run_available
 
 PROBE_SCHEMA = ("round_ts timestamp, host string, check_name string, ok boolean, value double, "
                 "received_at timestamp")
-STATE = "open_ts array<bigint>, open_sets array<string>, last string"
-OUT = "host string, round_us bigint, failing string, n_failing int"
+ROUNDS = "host string, round_ts timestamp, failing array<string>"
 
 
-def _fold_rounds(key, pdfs, state):
-    (host,) = key
-    if state.exists:
-        ts, sets, last = state.get
-        rounds = {int(t): set(s.split(",")) - {""} for t, s in zip(ts, sets)}
-    else:
-        rounds, last = {}, ""
-    for pdf in pdfs:
-        for t, name, ok in zip(pdf["round_us"], pdf["check_name"], pdf["ok"]):
-            failing = rounds.setdefault(int(t), set())
-            if not ok:
-                failing.add(name)
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    out = []
-    for t in sorted(t for t in rounds if t < watermark_us):
-        cur = ",".join(sorted(rounds.pop(t)))
-        if cur and cur != last:
-            out.append((host, t, cur, cur.count(",") + 1))
-        last = cur
-    if rounds:
-        state.update((sorted(rounds), [",".join(sorted(rounds[t])) for t in sorted(rounds)], last))
-        state.setTimeoutTimestamp(min(rounds) // 1000 + 1)
-    else:
-        state.update(([], [], last))
-    yield pd.DataFrame(out, columns=["host", "round_us", "failing", "n_failing"])
+def merge_rounds(rows: DataFrame) -> DataFrame:
+    """One row per host and round with all checks that failed in it."""
+    failing = F.array_sort(F.array_distinct(F.flatten(F.collect_list("failing"))))
+    return rows.groupBy("host", "round_ts").agg(failing.alias("failing"))
 
 
 def run_failure_sets(spark: SparkSession, readings_dir: str, out_dir: str, checkpoint: str,
-                     delay: str = "48 hours", files_per_batch: int = 1):
-    """Process all landed readings: emit finalized rounds whose failing set changed."""
+                     files_per_batch: int = 1):
+    """Process all landed readings: the failing checks of every round."""
     readings = (spark.readStream.schema(PROBE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
                      .parquet(readings_dir))
-    keyed = readings.withWatermark("round_ts", delay).select(
-        "host", "round_ts", F.unix_micros("round_ts").alias("round_us"), "check_name", "ok")
-    changes = keyed.groupBy("host").applyInPandasWithState(
-        _fold_rounds, OUT, STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    builder = changes.writeStream.outputMode("append").foreachBatch(epoch_writer(out_dir))
+    builder = readings.writeStream.foreachBatch(merging_writer(out_dir, ROUNDS, round_failures, merge_rounds))
     return run_available(builder, checkpoint)
 
 
 def failure_sets_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Emitted changes in the batch form's columns."""
-    return (read_epochs(spark, out_dir, OUT)
-            .select("host", F.timestamp_micros("round_us").alias("round_ts"), "failing",
-                    F.col("n_failing").cast("int")))
-
-
-ship_by_value(__name__)
+    """Changes of the failing set as the readings so far give them, in the batch form's columns."""
+    return set_change_rows(merged_rows(spark, out_dir, ROUNDS, merge_rounds))

@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedworks.state import versions
+
+MERGE_EVERY = 50  # micro-batches
+
+Change = Callable[[DataFrame], DataFrame]
+
 
 def epoch_writer(out_dir: str):
     """foreachBatch function writing each micro-batch to ``out_dir/batch=<epoch>``."""
@@ -23,10 +31,31 @@ def read_epochs(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
         raise
 
 
-def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """The row of the latest batch for each key (update-mode outputs)."""
-    w = Window.partitionBy(*keys).orderBy(F.desc("batch"))
-    return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+def merging_writer(out_dir: str, schema: str, summary: Change, merge: Change):
+    """foreachBatch function that keeps a result table which late rows can still correct.
+
+    ``summary`` reduces a micro-batch to rows of ``schema`` that ``merge`` can combine with those of other batches.
+    Each batch has its own folder, which a repeated batch replaces, so nothing counts twice.  Every
+    ``MERGE_EVERY`` batches the rows so far are merged, so that a reader combines few folders.
+    """
+    def write(batch: DataFrame, epoch: int) -> None:
+        summary(batch).write.mode("overwrite").parquet(f"{out_dir}/rows/batch={epoch}")
+        if epoch % MERGE_EVERY == MERGE_EVERY - 1:
+            merged = merged_rows(batch.sparkSession, out_dir, schema, merge, epoch)
+            merged.write.mode("overwrite").parquet(f"{out_dir}/merged/{epoch:08d}-merge")
+    return write
+
+
+def merged_rows(spark: SparkSession, out_dir: str, schema: str, merge: Change, epoch: int | None = None) -> DataFrame:
+    """The result table that ``merging_writer`` keeps; for ``epoch``, what it merges at the end of that batch."""
+    done = [n for n, _, complete in versions(spark, f"{out_dir}/merged") if complete and (epoch is None or n < epoch)]
+    rows = read_epochs(spark, f"{out_dir}/rows", schema)
+    if done:
+        rows = rows.filter(F.col("batch") > done[-1])
+    rows = rows.drop("batch")
+    if done:
+        rows = rows.unionByName(spark.read.parquet(f"{out_dir}/merged/{done[-1]:08d}-merge"))
+    return merge(rows)
 
 
 def run_available(query_builder, checkpoint: str):
