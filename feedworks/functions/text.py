@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 import unicodedata
 
 from pyspark.sql import Column
@@ -132,3 +133,8 @@ def transliterate_ascii(c: Column | str) -> Column:
     for ch, rep in _MULTI_LETTER_FOLDS.items():
         out = F.replace(out, F.lit(ch), F.lit(rep))
     return F.regexp_replace(out, r"[^\x{00}-\x{7F}]", "?")
+
+
+def lower_ascii(c: Column | str) -> Column:
+    """Text with A-Z lowered; other letters stay."""
+    return F.translate(_col(c), string.ascii_uppercase, string.ascii_lowercase)

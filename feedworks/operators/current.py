@@ -36,14 +36,19 @@ def newest_rows(rows: DataFrame, key: str) -> DataFrame:
         F.max("row").alias("newest"), F.map_from_entries(F.collect_list(F.struct("load", "n"))).alias("loads"))
 
 
+def set_aside(rows: DataFrame, root: str, table: str, key: str) -> None:
+    """Write rows without a key to ``<table>_without_key`` under ``root``; a repeated load replaces its rows."""
+    unkeyed = rows.filter(record_key(key).isNull())
+    (unkeyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_load_date", "_batch_id").parquet(f"{root}/{table}_without_key"))
+
+
 def merge_loads(rows: DataFrame, root: str, table: str, key: str, run_id: str) -> DataFrame:
     """Merge whole loads into the current table ``table`` under ``root`` and return it.
 
     Rows without a key go to ``<table>_without_key``, by load, where a repeated load replaces its rows.
     """
-    unkeyed = rows.filter(record_key(key).isNull())
-    (unkeyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_load_date", "_batch_id").parquet(f"{root}/{table}_without_key"))
+    set_aside(rows, root, table, key)
     new = newest_rows(rows, key)
     held = read_state(rows.sparkSession, f"{root}/{table}", run_id)
     if held is not None:

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from feedworks.operators import audit
 from feedworks.operators import warehouse as wh
 from feedworks.operators.current import merge_loads
+from feedworks.operators.fulfilment import check_fulfilment
+from feedworks.operators.history import add_loads, versions_of
 from feedworks.plans.recovery import recovery_cycle
 from feedworks.queries.quality import LOADED_TABLES
 from feedworks.session import run_folder
@@ -102,6 +104,28 @@ def merge_current_tables(spark: SparkSession, root: str, last_load: str = "2024-
     return reduce(DataFrame.unionByName, parts)
 
 
+def order_fulfilment_check(spark: SparkSession, root: str) -> DataFrame:
+    """Shipments of every current order, and orders whose status they contradict."""
+    folder = run_folder(spark, "order_fulfilment_check")
+    orders, shipments = (merge_loads(read_table(spark, root, name), folder, name, CURRENT_KEYS[LOADED_TABLES[name]][0], "all")
+                         for name in ("wh_orders", "wh_shipments"))
+    return check_fulfilment(orders, shipments)
+
+
+def customer_history(spark: SparkSession, root: str, last_load: str = "2024-03-31") -> DataFrame:
+    """Every version of every customer: the loads before ``last_load`` at once, then the rest on top.
+
+    The versions are written with all customer columns; the result tells when each held and what changed.
+    """
+    folder = run_folder(spark, "customer_history")
+    rows, later = read_table(spark, root, "wh_customers"), F.col("_load_date") >= F.lit(last_load).cast("date")
+    add_loads(rows.filter(~later), folder, "customers", "customer_id", "history")
+    states = add_loads(rows.filter(later), folder, "customers", "customer_id", last_load)
+    versions_of(states, "customer_id").write.parquet(f"{folder}/versions")
+    return spark.read.parquet(f"{folder}/versions").select(
+        F.col("record_key").alias("customer_key"), "version", "valid_from", "valid_to", "changed")
+
+
 def load_audit_history(spark: SparkSession, root: str) -> DataFrame:
     """Last record of every file in every load and retry run, with its earlier failures."""
     return audit.file_history(read_table(spark, root, "load_audit")).select(
