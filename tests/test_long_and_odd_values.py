@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from pyspark.sql import functions as F
@@ -111,3 +113,27 @@ def test_replayed_batch_leaves_nothing_of_the_first_run(spark, tmp_dir):
     assert warehouse.read_loaded(spark, f"{tmp_dir}/wh", CUSTOMERS).count() == 2
     kept = spark.read.parquet(f"{tmp_dir}/work/quarantine/lines")
     assert {r["status"] for r in kept.filter("_batch_id = 'B1'").collect()} == {"EMPTY"}
+
+
+def test_json_results_come_back_in_parts():
+    doc = '[{"a": "' + "x" * 500_000 + '"}]'
+    parts = list(jsontext.split_document.func(iter([pa.array([doc] * 12 + ["[1,"])])))
+    assert len(parts) > 2 and max(p.nbytes for p in parts) < 3_000_000
+    rows = [r for p in parts for r in p.to_pylist()]
+    assert [r["n_records"] for r in rows] == [1] * 12 + [None] and not rows[-1]["valid"]
+
+
+def test_a_document_is_parsed_one_record_at_a_time():
+    doc = "[" + ",".join(['{"a": 1.50, "b": [1, 2, 3], "c": {"d": null}}'] * 20_000) + "]"
+    tracemalloc.start()
+    valid, n, records = jsontext.document_records(doc)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (valid, n, records[-1]) == (True, 20_000, '{"a":1.50,"b":[1,2,3],"c":{"d":null}}')
+    assert peak < 5 * len(doc)
+
+
+def test_documents_are_parsed_once_when_filtered(spark):
+    docs = spark.createDataFrame([("a", "[1]"), ("b", "[")], "file_path string, doc string")
+    plan = split_documents(docs).filter("valid")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
