@@ -1,20 +1,19 @@
 """Toxicity scores from the nearest labelled examples.
 
 Terms are words and the starts of words, weighted by how often they stand in a text and how rare they are in clean
-examples.  Each document is compared by exact cosine with a bounded sample of labelled documents.  The examples lie in blocks of similar ones.  For
-terms that many examples share, a block keeps the largest weight of each; blocks that cannot hold one of the
-nearest examples by these maxima are skipped.  The nearest examples vote, nearer ones with more weight, and are returned
-as evidence.
+examples.  Each document is compared by exact cosine with a bounded sample of labelled documents.  Terms that many examples
+share are compared through one table of weights, rare ones through the places of the examples that hold them.  The nearest
+examples vote, nearer ones with more weight, and are returned as evidence.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +27,8 @@ PREFIXES = (3, 5, 7)
 MAX_EXAMPLES = 1000  # of each label; more labelled rows are not used
 LONGEST_EXAMPLE = 20_000  # characters; longer texts are scored but not learned from
 NEIGHBOURS = 15
-SHARED = 0.1  # terms in a larger share of the examples have block maxima
-BLOCK = 16  # examples in a block
-STEP = 8  # blocks looked into at once
+SHARED = 0.1  # terms in a larger share of the examples are columns of the table of weights
+BLOCK = 16  # examples multiplied together; rounding then treats every place alike, and equal examples stay equal
 SLICES = 16
 ROWS = 500  # texts whose results are held at once
 CACHED_WORDS = 150_000
@@ -42,7 +40,7 @@ Vector = tuple[np.ndarray, np.ndarray]
 
 def terms_of(word: str) -> list[str]:
     """The word and its starts; a star marks a start."""
-    return [word, *(word[:n] + "*" for n in PREFIXES if len(word) >= n)]
+    return [word, *[word[:n] + "*" for n in PREFIXES if len(word) >= n]]
 
 
 def term_counts(text: str) -> Counter[str]:
@@ -55,14 +53,14 @@ def term_counts(text: str) -> Counter[str]:
 
 
 class KnownWords(dict):
-    """Numbers of each word's terms, looked up once."""
+    """Numbers of each word's terms as the bytes of 64-bit integers, looked up once."""
 
     def __init__(self, numbers: dict[str, int]):
         super().__init__()
         self.numbers = numbers
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        hits = tuple(self.numbers[t] for t in terms_of(word) if t in self.numbers)
+    def __missing__(self, word: str) -> bytes:
+        hits = array("q", [self.numbers[t] for t in terms_of(word) if t in self.numbers]).tobytes()
         if len(word) < 40:
             self[word] = hits
         return hits
@@ -95,9 +93,9 @@ class ExampleIndex:
 
     @cached_property
     def postings(self) -> tuple[np.ndarray, ...]:
-        """What a search needs: of each term the inverse frequency, its column in the blocks or -1, and the start and number
-        of its postings if it is rare; places and weights of these postings; and for the other terms the
-        weights by block, place within the block and column, and their maxima by block and column."""
+        """What a search needs: of each term the inverse frequency, its column in the table of weights or -1, and the start
+        and number of its postings if it is rare; places and weights of these postings; and for the other terms the
+        weights by block, place within the block and column."""
         sizes, places, weights = self._all("sizes"), self._all("places"), self._all("weights")
         shared = sizes > SHARED * len(self.ids)
         columns = np.where(shared, np.cumsum(shared) - 1, -1)
@@ -105,10 +103,9 @@ class ExampleIndex:
         blocks = -(-len(self.ids) // BLOCK)
         held = np.zeros((blocks * BLOCK, int(shared.sum())), np.float32)
         held[places[often], np.repeat(columns, sizes)[often]] = weights[often]
-        held = held.reshape(blocks, BLOCK, held.shape[1])
         sizes = np.where(shared, 0, sizes)
-        return (self._all("idf"), columns, np.cumsum(sizes) - sizes, sizes, places[~often], weights[~often], held,
-                held.max(axis=1))
+        return (self._all("idf"), columns, np.cumsum(sizes) - sizes, sizes, places[~often], weights[~often],
+                held.reshape(blocks, BLOCK, held.shape[1]))
 
     def vector(self, text: str | None) -> Vector:
         """Numbers of the known terms in the text and their weights, as a vector of length 1."""
@@ -116,10 +113,10 @@ class ExampleIndex:
             self.known.clear()
         words = Counter(WORD.findall((text or "").lower()))
         hits = list(map(self.known.__getitem__, words))
-        terms = np.array(list(chain.from_iterable(hits)), np.int64)
+        terms = np.frombuffer(b"".join(hits), np.int64)
         if not len(terms):
             return terms, np.zeros(0)
-        times = np.repeat(np.array(list(words.values())), np.array(list(map(len, hits))))
+        times = np.repeat(np.array(list(words.values())), np.array(list(map(len, hits))) // terms.itemsize)
         order = np.argsort(terms, kind="stable")
         first = np.flatnonzero(np.diff(terms[order], prepend=-1))
         terms = terms[order[first]]
@@ -131,32 +128,20 @@ class ExampleIndex:
         terms, weights = self.vector(text)
         if not len(terms) or not len(self.ids):
             return np.zeros(0, np.int64), np.zeros(0)
-        _, columns, starts, sizes, places, theirs, held, maxima = self.postings
+        _, columns, starts, sizes, places, theirs, held = self.postings
         size = sizes[terms]
         ends = np.cumsum(size)
         at = np.arange(ends[-1]) + np.repeat(starts[terms] - ends + size, size)
-        near = np.bincount(places[at], theirs[at] * np.repeat(weights, size), len(maxima) * BLOCK).astype(float)
-        if own is not None:
-            near[own] = -np.inf
-        near = near.reshape(-1, BLOCK)
+        near = np.bincount(places[at], theirs[at] * np.repeat(weights, size), len(held) * BLOCK).astype(float)
         column = columns[terms]
-        common = np.zeros(maxima.shape[1], np.float32)
+        common = np.zeros(held.shape[2], np.float32)
         common[column[column >= 0]] = weights[column >= 0]
-        bounds = near.max(axis=1) + maxima @ common + 1e-5  # more than rounding adds
-        order = np.argsort(-bounds)
-        found, cosines, least = np.zeros(0, np.int64), np.zeros(0), 0.0
-        for k in range(0, len(order), STEP):
-            blocks = order[k:k + STEP]
-            blocks = blocks[bounds[blocks] >= least]
-            if not len(blocks):
-                break
-            exact = near[blocks] + held[blocks] @ common
-            cosines = np.concatenate([cosines, exact.ravel()])
-            found = np.concatenate([found, (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()])
-            if len(cosines) > NEIGHBOURS:
-                least = max(np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS], 0.0)
-                found, cosines = found[cosines >= least], cosines[cosines >= least]
-        found, cosines = found[cosines > 0], cosines[cosines > 0]
+        near += (held @ common).ravel()
+        if own is not None:
+            near[own] = -np.inf
+        least = np.partition(near, -NEIGHBOURS)[-NEIGHBOURS] if len(near) > NEIGHBOURS else 0.0
+        found = np.flatnonzero((near >= least) & (near > 0))
+        cosines = near[found]
         best = np.lexsort((found, -cosines))[:NEIGHBOURS]
         return found[best], cosines[best]
 
@@ -243,7 +228,7 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) ->
     examples = choose_examples(docs, labels, max_examples)
     terms = stored(weighted_terms(examples), "toxicity-terms")
     leads = terms.groupBy("doc_id").agg(F.first("lead").alias("lead"))
-    # Examples with the same most common term, mostly of one language, share blocks.
+    # Examples lie in the order of their most common term; of equally near ones, the first counts as nearer.
     known = (examples.drop("text").join(leads, "doc_id", "left").orderBy("lead", "toxic", "doc_id").toPandas())
     full = known[known["lead"].notna()].reset_index(drop=True)
     base = known.vote @ known.toxic / known.vote.sum() if len(known) else 0.0
