@@ -15,7 +15,7 @@ def test_latency_quantiles_within_rank_error(spark):
     root = data_root("sf0.1")
     parsed = logs.parsed_access(spark, root)
     exact = defaultdict(list)
-    rows = parsed.filter("response_time_ms is not null").select(
+    rows = parsed.filter("response_time_ms is not null and path is not null").select(
         normalize_url_path("path").alias("endpoint"), "response_time_ms").collect()
     for r in rows:
         exact[r.endpoint].append(r.response_time_ms)
