@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedworks.session import small_table
 from feedworks.shipping import ship_by_value
 from feedworks.specs import ALARM_PHRASES, METRIC_CHECKS, SEVERITY_CHANNELS, THRESHOLDS
 
@@ -137,7 +138,7 @@ def set_change_rows(rounds: DataFrame) -> DataFrame:
 
 
 def threshold_table(spark: SparkSession, thresholds=THRESHOLDS) -> DataFrame:
-    return spark.createDataFrame(list(thresholds), "severity string, limit double")
+    return small_table(spark, thresholds, "severity string, limit double")
 
 
 def threshold_alerts(probes: DataFrame, thresholds=THRESHOLDS,
@@ -154,7 +155,7 @@ def threshold_alerts(probes: DataFrame, thresholds=THRESHOLDS,
 
 
 def channel_table(spark: SparkSession, routes=SEVERITY_CHANNELS) -> DataFrame:
-    return spark.createDataFrame([(s, c) for s, cs in routes.items() for c in cs],
+    return small_table(spark, [(s, c) for s, cs in routes.items() for c in cs],
                                  "severity string, channel string")
 
 

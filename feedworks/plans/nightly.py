@@ -9,6 +9,7 @@ from feedworks.operators.routing import zone_files
 from feedworks.operators.warehouse import path_exists, read_loaded, table_path
 from feedworks.plans.loading import load_files, write_audit
 from feedworks.plans.quality_suite import run_quality_suite
+from feedworks.session import small_batches
 from feedworks.specs import WAREHOUSE_TABLES
 
 
@@ -26,7 +27,8 @@ def nightly_run(spark: SparkSession, lines: DataFrame, docs: DataFrame, warehous
     the load, one audit row per file is written and the quality suite runs for ``as_of``.
     Running the same ``run_id`` again replaces its batch.
     """
-    results = load_files(spark, zone_files(lines, zone), zone_files(docs, zone), warehouse, work, as_of, run_id)
+    with small_batches(docs.sparkSession):
+        results = load_files(spark, zone_files(lines, zone), zone_files(docs, zone), warehouse, work, as_of, run_id)
     write_audit(results, work, run_id)
     run_quality_suite(warehouse_tables(spark, warehouse), as_of, run_id, work, spark)
     return results

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedworks.functions.amounts import rounded_ratio
 from feedworks.operators import quality as q
 from feedworks.plans.monitors import send
+from feedworks.session import small_table
 from feedworks.specs import (AMOUNT_OUTLIER_LIMIT, BUSINESS_RULES, KEY_COLUMNS,
                              NULL_RATE_RULES, SUITE_CHANNELS, WAREHOUSE_TABLES)
 
@@ -15,7 +16,7 @@ RESULT_COLUMNS = ["check_name", "status", "observed", "threshold", "details"]
 
 
 def _empty_table(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], "_load_date date")
+    return small_table(spark, [], "_load_date date")
 
 
 def _result(df: DataFrame, name, status="status", observed=None, threshold=None, details=None):
@@ -100,8 +101,7 @@ def quality_suite(tables: dict[str, DataFrame | None], as_of: str, spark: SparkS
     for name, col, limit in null_rules:
         df = tables.get(name)
         if df is None or col not in df.columns:
-            empty = spark.createDataFrame([(0,)], "n_rows long").select(
-                F.lit("PASS").alias("status"))
+            empty = small_table(spark, [("PASS",)], "status string")
             parts.append(_result(empty, f"null_rate:{name}.{col}", threshold=F.lit(limit)))
             continue
         agg = today(name).agg(F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n"),
@@ -127,7 +127,7 @@ def quality_suite(tables: dict[str, DataFrame | None], as_of: str, spark: SparkS
         if col in t(name).columns:
             agg = today(name).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in cols])
         else:
-            agg = spark.createDataFrame([tuple(0 for _ in cols)], ", ".join(f"{c} long" for c in cols))
+            agg = small_table(spark, [tuple(0 for _ in cols)], ", ".join(f"{c} long" for c in cols))
         hit = F.col(cols[0]) > 0
         r = agg.select(*cols, F.when(hit, "WARN").otherwise("PASS").alias("status"))
         details = (F.concat(F.lit("uncastable="), F.col("r_uncastable"))

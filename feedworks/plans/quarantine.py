@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedworks.session import small_table
 from feedworks.state import read_state, write_state
 
 INDEX = "file_path string, status string, batch_id string, n_retries int, reloaded_by string"
@@ -21,7 +22,7 @@ def _folder(work: str) -> str:
 def _index(spark: SparkSession, work: str, run_id: str | None = None) -> DataFrame:
     """All files that were ever quarantined, with the retry that loaded them, if any."""
     held = read_state(spark, _folder(work), run_id)
-    return spark.createDataFrame([], INDEX) if held is None else held
+    return small_table(spark, [], INDEX) if held is None else held
 
 
 def quarantined(spark: SparkSession, work: str, run_id: str | None = None) -> DataFrame:
