@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.plans.loading import load_files, write_audit
+from feedworks.session import small_batches
 from feedworks.streaming.sinks import run_available
 
 LINES_SCHEMA = "file_path string, line_no bigint, line string"
@@ -35,7 +36,8 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, warehouse: str, work: st
     """Run the per-file load on one micro-batch of landed rows."""
     lines = batch.filter(F.col("doc").isNull()).select("file_path", "line_no", "line")
     docs = batch.filter(F.col("doc").isNotNull()).select("file_path", "doc")
-    results = load_files(spark, lines, docs, warehouse, work, load_date, batch_id)
+    with small_batches(batch.sparkSession):  # a stream has a session of its own
+        results = load_files(spark, lines, docs, warehouse, work, load_date, batch_id)
     write_audit(results, work, batch_id, step="hourly")
     return results
 

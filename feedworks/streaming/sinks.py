@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedworks.session import small_table
 from feedworks.state import versions
 
 MERGE_EVERY = 50  # micro-batches
@@ -27,7 +28,7 @@ def read_epochs(spark: SparkSession, out_dir: str, schema: str) -> DataFrame:
         return spark.read.schema(schema + ", batch long").parquet(out_dir)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return spark.createDataFrame([], schema + ", batch long")
+            return small_table(spark, [], schema + ", batch long")
         raise
 
 
