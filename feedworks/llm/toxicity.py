@@ -8,8 +8,9 @@ examples vote, nearer ones with more weight, and are returned as evidence.
 
 from __future__ import annotations
 
+import copy
 import re
-from array import array
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -30,6 +31,8 @@ NEIGHBOURS = 15
 SHARED = 0.1  # terms in a larger share of the examples are columns of the table of weights
 BLOCK = 16  # examples multiplied together; rounding then treats every place alike, and equal examples stay equal
 SLICES = 16
+TOGETHER = 32  # texts multiplied with the examples at once
+ROUNDING = 1e-5  # more than cosines can differ by the order of their sums
 ROWS = 500  # texts whose results are held at once
 CACHED_WORDS = 150_000
 PRIOR_VOTES = 0.2
@@ -57,10 +60,18 @@ class KnownWords(dict):
 
     def __init__(self, numbers: dict[str, int]):
         super().__init__()
-        self.numbers = numbers
+        self.numbers = {term: number.to_bytes(8, sys.byteorder) for term, number in numbers.items()}
 
     def __missing__(self, word: str) -> bytes:
-        hits = array("q", [self.numbers[t] for t in terms_of(word) if t in self.numbers]).tobytes()
+        hits, known = b"", self.numbers.get
+        for n in PREFIXES:
+            if len(word) >= n:
+                start = known(word[:n] + "*")
+                if start is None:  # then no example has a longer start or the word
+                    break
+                hits += start
+        else:
+            hits += known(word, b"")
         if len(word) < 40:
             self[word] = hits
         return hits
@@ -116,34 +127,47 @@ class ExampleIndex:
         terms = np.frombuffer(b"".join(hits), np.int64)
         if not len(terms):
             return terms, np.zeros(0)
-        times = np.repeat(np.array(list(words.values())), np.array(list(map(len, hits))) // terms.itemsize)
+        times = np.repeat(np.fromiter(words.values(), np.int64, len(words)),
+                          np.fromiter(map(len, hits), np.int64, len(words)) // terms.itemsize)
         order = np.argsort(terms, kind="stable")
         first = np.flatnonzero(np.diff(terms[order], prepend=-1))
         terms = terms[order[first]]
         weights = (1 + np.log(np.add.reduceat(times[order], first))) * self.postings[0][terms]
         return terms, weights / np.sqrt(weights @ weights)
 
-    def nearest(self, text: str | None, own: int | None = None) -> Vector:
-        """Places and cosines of the examples nearest to the text, nearest first, but for the one at ``own``."""
-        terms, weights = self.vector(text)
-        if not len(terms) or not len(self.ids):
-            return np.zeros(0, np.int64), np.zeros(0)
+    def nearest(self, texts: list[str | None], own: list[int] | None = None) -> Iterator[Vector]:
+        """Places and cosines of the examples nearest to each text, nearest first, but for the one at its place in ``own``."""
+        if not len(self.ids):
+            yield from ((np.zeros(0, np.int64), np.zeros(0)) for _ in texts)
+            return
         _, columns, starts, sizes, places, theirs, held = self.postings
-        size = sizes[terms]
-        ends = np.cumsum(size)
-        at = np.arange(ends[-1]) + np.repeat(starts[terms] - ends + size, size)
-        near = np.bincount(places[at], theirs[at] * np.repeat(weights, size), len(held) * BLOCK).astype(float)
-        column = columns[terms]
-        common = np.zeros(held.shape[2], np.float32)
-        common[column[column >= 0]] = weights[column >= 0]
-        near += (held @ common).ravel()
-        if own is not None:
-            near[own] = -np.inf
-        least = np.partition(near, -NEIGHBOURS)[-NEIGHBOURS] if len(near) > NEIGHBOURS else 0.0
-        found = np.flatnonzero((near >= least) & (near > 0))
-        cosines = near[found]
-        best = np.lexsort((found, -cosines))[:NEIGHBOURS]
-        return found[best], cosines[best]
+        for first in range(0, len(texts), TOGETHER):
+            vectors = [self.vector(text) for text in texts[first:first + TOGETHER]]
+            common = np.zeros((held.shape[2], TOGETHER), np.float32)
+            for k, (terms, weights) in enumerate(vectors):
+                column = columns[terms]
+                common[column[column >= 0], k] = weights[column >= 0]
+            shared = (held @ common).reshape(-1, TOGETHER).T
+            for k, (terms, weights) in enumerate(vectors):
+                if not len(terms):
+                    yield np.zeros(0, np.int64), np.zeros(0)
+                    continue
+                size = sizes[terms]
+                ends = np.cumsum(size)
+                at = np.arange(ends[-1]) + np.repeat(starts[terms] - ends + size, size)
+                rare = np.bincount(places[at], theirs[at] * np.repeat(weights, size), len(held) * BLOCK)
+                near = rare + shared[k]
+                if own is not None:
+                    near[own[first + k]] = -np.inf
+                least = np.partition(near, -NEIGHBOURS)[-NEIGHBOURS] if len(near) > NEIGHBOURS else 0.0
+                found = np.flatnonzero((near >= least - ROUNDING) & (near > 0))
+                # The nearest are multiplied again by themselves, so that other texts do not change the last digits.
+                blocks, block = np.unique(found // BLOCK, return_inverse=True)
+                alone = np.ascontiguousarray(common[:, k])
+                again = np.array([held[b] @ alone for b in blocks], np.float32).reshape(-1, BLOCK)
+                cosines = rare[found] + again[block, found % BLOCK]
+                best = np.lexsort((found, -cosines))[:NEIGHBOURS]
+                yield found[best], cosines[best]
 
     def vote(self, places: np.ndarray, near: np.ndarray) -> float:
         """Share of the votes for toxic, before calibration."""
@@ -151,10 +175,10 @@ class ExampleIndex:
         base = self.votes @ self.labels / self.votes.sum()
         return float((votes @ self.labels[places] + PRIOR_VOTES * base) / (votes.sum() + PRIOR_VOTES))
 
-    def score(self, text: str | None) -> tuple[float, np.ndarray, np.ndarray]:
-        """Probability that the text is toxic, with the examples that say so and their cosines."""
-        places, near = self.nearest(text)
-        return float(np.interp(self.vote(places, near), *self.curve)) if len(near) else self.without, places, near
+    def scores(self, texts: list[str | None]) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
+        """Probability that each text is toxic, with the examples that say so and their cosines."""
+        for places, near in self.nearest(texts):
+            yield float(np.interp(self.vote(places, near), *self.curve)) if len(near) else self.without, places, near
 
 
 def monotone(raw: np.ndarray, labels: np.ndarray, votes: np.ndarray) -> Vector:
@@ -258,10 +282,10 @@ def calibrated(examples: DataFrame, index: ExampleIndex) -> Vector:
     shared = examples.sparkSession.sparkContext.broadcast(index)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = copy.copy(shared.value)
         for batch in batches:
             places = batch.column(0).to_pylist()
-            raw = [shared.value.vote(*shared.value.nearest(text, own))
-                   for own, text in zip(places, batch.column(1).to_pylist())]
+            raw = [index.vote(*found) for found in index.nearest(batch.column(1).to_pylist(), places)]
             yield pa.RecordBatch.from_pydict({"place": pa.array(places, pa.int32()), "raw": pa.array(raw, pa.float64())})
 
     votes = examples.select("place", "text").mapInArrow(run, "place int, raw double").orderBy("place").toPandas()
@@ -281,9 +305,9 @@ def score_texts(docs: DataFrame, index: ExampleIndex) -> DataFrame:
     kind = rows.schema["row"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = shared.value
+        index = copy.copy(shared.value)  # what it builds to search with ends with the task
         for batch in (b.slice(k, ROWS) for b in batches for k in range(0, b.num_rows, ROWS)):
-            scores, places, near = zip(*(index.score(t.as_py()) for t in batch.column(0).flatten()[text]))
+            scores, places, near = zip(*index.scores(batch.column(0).flatten()[text].to_pylist()))
             found = np.concatenate(places).astype(np.int64)
             evidence = pa.StructArray.from_arrays(
                 [pa.array(index.ids[found]), pa.array(index.labels[found].astype(np.int32)), pa.array(np.concatenate(near))],

@@ -245,12 +245,14 @@ def test_cosines_with_examples_equal_a_plain_computation(spark):
         return {t: w / length for t, w in weights.items()}
 
     examples = {k: vector(texts[k]) for k in counts}
+    together = list(index.nearest([texts[k] for k in range(300, 400)]))
     for k in range(300, 400):
         mine = vector(texts[k])
         want = sorted((sum(w * theirs.get(t, 0) for t, w in mine.items()) for theirs in examples.values()), reverse=True)
-        places, near = index.nearest(texts[k])
+        places, near = next(index.nearest([texts[k]]))
+        assert np.array_equal(places, together[k - 300][0]) and np.array_equal(near, together[k - 300][1])
         assert np.allclose(near, [w for w in want[:toxicity.NEIGHBOURS] if w > 0], atol=1e-5)
-    assert len(counts) > 200 and len(index.nearest("zzz")[0]) == len(index.nearest(None)[0]) == 0
+    assert len(counts) > 200 and [len(places) for places, _ in index.nearest(["zzz", None])] == [0, 0]
 
 
 def test_toxicity_on_held_out_documents(spark):
