@@ -8,7 +8,7 @@
   when no token fits.  Every place is given up at most once, so the work is linear in the word.
 * **Decoding.**  All token texts lie in one byte string; an offset table gives the place of each.
 
-Words repeat, so their ids are kept in a bounded cache per Python worker.
+Words repeat, so their ids are kept in a bounded cache while a Python worker encodes.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ import re
 import struct
 import unicodedata
 from collections.abc import Iterator
+from functools import cached_property
 
 import ahocorasick
 import numpy as np
@@ -252,15 +253,28 @@ class BpeCodec:
         return self.decode_bytes(np.asarray(ids, np.int64)).decode()
 
 
-_CODECS: dict[str, BpeCodec] = {}
+def codec_of(path: str) -> BpeCodec:
+    """The codec of a vocabulary file."""
+    with open(path, encoding="utf-8") as f:
+        return BpeCodec(f.read())
 
 
-def codec_of(path: str) -> BpeCodec:
-    """The codec of a vocabulary file, built once per Python worker."""
-    if path not in _CODECS:
-        with open(path, encoding="utf-8") as f:
-            _CODECS[path] = BpeCodec(f.read())
-    return _CODECS[path]
+class SharedCodec:
+    """The codec of a vocabulary file that every executor can open, as the value of a broadcast variable.
+
+    Only the path is sent.  Each Python worker builds the codec once and drops it, with the words it holds, when the worker
+    goes on to tasks that do not use the variable.
+    """
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def __getstate__(self):
+        return {"path": self.path}
+
+    @cached_property
+    def codec(self) -> BpeCodec:
+        return codec_of(self.path)
 
 
 def encode_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
@@ -270,8 +284,10 @@ def encode_decode(docs: DataFrame, tokenizer: str) -> DataFrame:
     counts as empty: no tokens and the digests of nothing.  Repeated rows give repeated results.
     Columns other than ``doc_id`` and ``text`` are not read.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(SharedCodec(tokenizer))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = codec_of(tokenizer)
+        codec = shared.value.codec
         for batch in batches:
             counts, ids_sha, text_sha = [], [], []
             for text in batch.column(1):

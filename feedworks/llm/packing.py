@@ -16,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks.llm.bpe import codec_of
+from feedworks.llm.bpe import SharedCodec
 from feedworks.llm.inputs import table, tokenizer_file
 
 SEQUENCE_LENGTH = 1024
 END_ID = 0
+ROWS = 500  # texts whose pieces are held at once
 
 
 def piece_lengths(n: int, longest: int) -> list[int]:
@@ -42,10 +43,11 @@ def pack(docs: DataFrame, tokenizer: str, longest: int = SEQUENCE_LENGTH, end_id
     if longest < 1 or longest & (longest - 1):
         raise ValueError("the sequence length must be a power of two")
     end = end_id.to_bytes(4, "little")
+    shared = docs.sparkSession.sparkContext.broadcast(SharedCodec(tokenizer))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = codec_of(tokenizer)
-        for batch in batches:
+        codec = shared.value.codec
+        for batch in (b.slice(k, ROWS) for b in batches for k in range(0, b.num_rows, ROWS)):
             owner, starts, lengths, sums, totals, ids = [], [], [], [], [], []
             for k, text in enumerate(batch.column(1)):
                 data = codec.encode_bytes(text.as_py() or "") + end

@@ -257,8 +257,9 @@ def fit(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) ->
     full = known[known["lead"].notna()].reset_index(drop=True)
     base = known.vote @ known.toxic / known.vote.sum() if len(known) else 0.0
     empty = known[known["lead"].isna()]
-    places = docs.sparkSession.createDataFrame(
-        list(zip(full.doc_id.tolist(), range(len(full)))), "doc_id long, place int")
+    # From an Arrow table, so that no executor starts more Python workers to read it.
+    places = docs.sparkSession.createDataFrame(pa.table({
+        "doc_id": pa.array(full.doc_id.tolist(), pa.int64()), "place": pa.array(range(len(full)), pa.int32())}))
 
     def pack(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("term", "ascending"), ("place", "ascending")])

@@ -69,6 +69,21 @@ def test_packing_cuts_every_document_into_powers_of_two(spark):
         packing.pack(spark.createDataFrame([], DOCS), path, longest=1000)
 
 
+def test_workers_drop_the_codec_when_encoding_is_done(spark):
+    def codecs(batches):
+        import gc
+
+        import pyarrow as pa
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"n": [sum(type(x).__name__ == "BpeCodec" for x in gc.get_objects())]})
+
+    docs = spark.createDataFrame(odd_rows(), DOCS)
+    for job in (packing.pack(docs, tokenizer_file("byte_bpe_50k.json")),
+                bpe.encode_decode(docs, tokenizer_file("word_bpe_49k.json"))):
+        assert job.count()
+        assert {r["n"] for r in spark.range(0, 8, 1, 8).mapInArrow(codecs, "n long").collect()} == {0}
+
+
 def test_exact_dedup_keeps_one_row_of_each_text(spark):
     rows = odd_rows() + [(k, "hot  text", 0, "") for k in range(100, 900)]
     docs = spark.createDataFrame(rows, DOCS).repartition(7)
